@@ -42,14 +42,49 @@ def _norm(v, digits: int):
     return v
 
 
-def spark_rows(df, digits: int = 6) -> Counter:
+def spark_rows(df, digits: int = 9) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in df.collect())
 
 
-def duck_rows(con, sql: str, digits: int = 6) -> Counter:
+def duck_rows(con, sql: str, digits: int = 9) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall())
 
 
+def _close(a, b, rel: float = 1e-6) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= rel * max(1.0, abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def _coarse(row: tuple) -> tuple:
+    return tuple(None if isinstance(v, float) else (_coarse(v) if isinstance(v, tuple) else v) for v in row)
+
+
+def same(left: Counter, right: Counter, rel: float = 1e-6) -> bool:
+    """Equal multisets, floats compared with a relative tolerance."""
+    if left == right:
+        return True
+    if sum(left.values()) != sum(right.values()):
+        return False
+    groups: dict = {}
+    for row, n in (left - right).items():
+        groups.setdefault(_coarse(row), [[], []])[0].extend([row] * n)
+    for row, n in (right - left).items():
+        groups.setdefault(_coarse(row), [[], []])[1].extend([row] * n)
+    for a, b in groups.values():
+        if len(a) != len(b):
+            return False
+        pool = list(b)
+        for row in a:
+            hit = next((i for i, other in enumerate(pool) if _close(row, other, rel)), None)
+            if hit is None:
+                return False
+            pool.pop(hit)
+    return True
+
+
 def diff(left: Counter, right: Counter, limit: int = 5) -> str:
     only_l = list((left - right).elements())[:limit]
     only_r = list((right - left).elements())[:limit]

@@ -14,7 +14,12 @@ from tickerpulse.operators import posts as P
 from tickerpulse.operators import quality as Q
 from tickerpulse.operators import quotes as QT
 from tickerpulse.operators import tweets as TW
+from tickerpulse.operators import landing as L
+from tickerpulse.operators import sentiment as SE
+from tickerpulse.operators import social as SO
+from tickerpulse.operators import timeseries as TS
 from tickerpulse.operators import versions as V
+from tickerpulse.functions import fetch_stamp
 from tickerpulse.plans import jobs
 from tickerpulse.session import use_utc, warehouse_dir
 from tickerpulse.sources import load_table
@@ -114,3 +119,173 @@ def post_engagement_growth(spark: SparkSession, base_dir: str) -> DataFrame:
 def bar_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current bars with missing or inconsistent values."""
     return Q.bar_quality_report(bars_latest_version(spark, base_dir))
+
+
+# --- market time series ------------------------------------------------------
+
+
+def daily_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Close-to-close daily return per symbol over current bars."""
+    return TS.daily_returns(bars_latest_version(spark, base_dir))
+
+
+def moving_averages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """20- and 50-day simple moving averages of close."""
+    return TS.moving_averages(bars_latest_version(spark, base_dir))
+
+
+def rolling_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Annualised 20-day rolling volatility of daily returns."""
+    return TS.rolling_volatility(daily_returns(spark, base_dir))
+
+
+def weekly_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current daily bars resampled into Monday-based weeks."""
+    return TS.resample_bars(bars_latest_version(spark, base_dir), "week")
+
+
+def monthly_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current daily bars resampled into calendar months."""
+    return TS.resample_bars(bars_latest_version(spark, base_dir), "month")
+
+
+def volume_spikes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days with volume above three times the trailing 20-day mean."""
+    return TS.volume_spikes(bars_latest_version(spark, base_dir))
+
+
+def quote_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trading days missing from each symbol's history, against the SPY calendar."""
+    return TS.quote_coverage_gaps(bars_latest_version(spark, base_dir))
+
+
+def symbol_universe(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue of every fetched symbol."""
+    files = _table(spark, base_dir, "quote_files")
+    validated = QT.validate_quote_payloads(files).withColumn("fetched_at", fetch_stamp("file_name"))
+    return TS.symbol_universe(validated, bars_latest_version(spark, base_dir))
+
+
+# --- landing accounting --------------------------------------------------------
+
+
+def relanded_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landing files that arrived more than once."""
+    return L.relanded_files(_table(spark, base_dir, "landing_files"))
+
+
+def landing_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily arrivals per landing folder: data, junk, late and repeated files."""
+    return L.landing_inventory(_table(spark, base_dir, "landing_files"))
+
+
+def landing_lag_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fetch-to-arrival delay statistics per landing folder."""
+    return L.landing_lag_stats(_table(spark, base_dir, "landing_files"))
+
+
+def count_batch_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records held by each saved social batch file."""
+    return L.count_batch_records(
+        _table(spark, base_dir, "landing_files"),
+        _table(spark, base_dir, "raw_tweets"),
+        _table(spark, base_dir, "raw_posts"),
+    )
+
+
+def late_tweets_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tweets first collected more than a week after they were written."""
+    return L.late_tweets_report(_table(spark, base_dir, "raw_tweets"))
+
+
+# --- social analytics -----------------------------------------------------------
+
+
+def daily_social_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items and interactions per platform and day."""
+    return SO.daily_social_activity(tweets_latest_version(spark, base_dir), posts_latest_version(spark, base_dir))
+
+
+def top_hashtags_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most used hashtags per day."""
+    return SO.top_hashtags_daily(tweets_latest_version(spark, base_dir))
+
+
+def hashtag_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every hashtag occurrence of every distinct tweet text."""
+    return SO.hashtag_index(_table(spark, base_dir, "raw_tweets"))
+
+
+def cashtag_mentions_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily cashtag mentions with distinct authors."""
+    return SO.cashtag_mentions_daily(tweets_latest_version(spark, base_dir))
+
+
+def top_authors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 100 most prolific tweet authors."""
+    return SO.top_authors(tweets_latest_version(spark, base_dir))
+
+
+def subreddit_engagement_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts, score and comments per forum and day."""
+    return SO.subreddit_engagement_daily(posts_latest_version(spark, base_dir))
+
+
+def new_authors_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active and first-time tweet authors per day."""
+    return SO.new_authors_daily(tweets_latest_version(spark, base_dir))
+
+
+def hashtag_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tweets per pair of hashtags used together."""
+    return SO.hashtag_cooccurrence(tweets_latest_version(spark, base_dir))
+
+
+# --- sentiment ------------------------------------------------------------------
+
+
+def tweet_lexicon_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lexicon sentiment per current tweet."""
+    scores = SE.tweet_lexicon_sentiment(tweets_latest_version(spark, base_dir), _table(spark, base_dir, "sentiment_lexicon"))
+    return scores.select("id", "lang", "matched", "sentiment")
+
+
+def post_lexicon_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lexicon sentiment per current post."""
+    scores = SE.post_lexicon_sentiment(posts_latest_version(spark, base_dir), _table(spark, base_dir, "sentiment_lexicon"))
+    return scores.select("id", "matched", "sentiment")
+
+
+def _scores(spark: SparkSession, base_dir: str):
+    tweets = tweets_latest_version(spark, base_dir)
+    lexicon = _table(spark, base_dir, "sentiment_lexicon")
+    return tweets, SE.tweet_lexicon_sentiment(tweets, lexicon)
+
+
+def daily_sentiment_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean tweet and post sentiment per day."""
+    _, tweet_scores = _scores(spark, base_dir)
+    post_scores = SE.post_lexicon_sentiment(posts_latest_version(spark, base_dir), _table(spark, base_dir, "sentiment_lexicon"))
+    return SE.daily_sentiment_index(tweet_scores, post_scores)
+
+
+def hashtag_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean sentiment of the tweets carrying each hashtag."""
+    tweets, scores = _scores(spark, base_dir)
+    return SE.hashtag_sentiment(tweets, scores)
+
+
+def lexicon_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of tweets per language with at least one lexicon word."""
+    tweets, scores = _scores(spark, base_dir)
+    return SE.lexicon_coverage(tweets, scores)
+
+
+def sentiment_ewma(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exponentially weighted daily tweet sentiment."""
+    return SE.sentiment_ewma(daily_sentiment_index(spark, base_dir))
+
+
+def label_consensus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Majority-vote label per hand-labelled tweet."""
+    return SE.label_consensus(_table(spark, base_dir, "tweet_labels"))
