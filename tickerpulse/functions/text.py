@@ -7,12 +7,13 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # A word is a maximal run of Unicode letters or digits.
 WORD_PATTERN = "[\\p{L}\\p{N}]+"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfc(texts: pd.Series) -> pd.Series:
     """Unicode NFC composition (Spark SQL has no built-in for it)."""
     return texts.map(lambda t: unicodedata.normalize("NFC", t) if isinstance(t, str) else t)
