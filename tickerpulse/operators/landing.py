@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tickerpulse.functions import fetch_stamp, parse_timestamp
 
-_JSON = F.col("file_name").endswith(".json")
+
+
+def _is_json():
+    return F.col("file_name").endswith(".json")
 
 
 def relanded_files(landing: DataFrame) -> DataFrame:
@@ -31,14 +34,14 @@ def landing_inventory(landing: DataFrame, late_after_hours: int = 24) -> DataFra
     its groups hold one row per arrival of one file.
     """
     first = Window.partitionBy("folder", "file_name").orderBy("arrived_at", "file_id")
-    late = _JSON & (
+    late = _is_json() & (
         (F.unix_micros("arrived_at") - F.unix_micros(fetch_stamp("file_name")))
         > F.lit(late_after_hours * 3600 * 1_000_000)
     )
     marked = landing.withColumn("_repeat", F.row_number().over(first) > 1)
     return marked.groupBy("folder", F.to_date("arrived_at").alias("arrival_date")).agg(
-        F.count_if(_JSON).alias("json_files"),
-        F.count_if(~_JSON).alias("junk_files"),
+        F.count_if(_is_json()).alias("json_files"),
+        F.count_if(~_is_json()).alias("junk_files"),
         F.count_if(F.coalesce(late, F.lit(False))).alias("late_files"),
         F.count_if("_repeat").alias("repeat_arrivals"),
     )
@@ -51,7 +54,7 @@ def landing_lag_stats(landing: DataFrame) -> DataFrame:
     the running totals that find the nearest-rank percentiles scan distinct
     lag values rather than every file.
     """
-    lags = landing.filter(_JSON).select(
+    lags = landing.filter(_is_json()).select(
         "folder",
         (F.unix_seconds("arrived_at") - F.unix_seconds(fetch_stamp("file_name"))).alias("lag"),
     ).filter(F.col("lag").isNotNull())
@@ -78,7 +81,7 @@ def count_batch_records(landing: DataFrame, raw_tweets: DataFrame, raw_posts: Da
     records, so the count is divided by the arrivals.
     """
     files = (
-        landing.filter(F.col("folder").isin("twitter", "reddit") & _JSON)
+        landing.filter(F.col("folder").isin("twitter", "reddit") & _is_json())
         .groupBy("folder", "file_name")
         .agg(F.count(F.lit(1)).alias("arrivals"))
     )

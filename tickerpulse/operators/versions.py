@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from tickerpulse.functions import epoch_to_timestamp, fetch_stamp, parse_timestamp, subreddit_from_file_name
 
-_NEWEST_LAST = F.lit(9223372036854775807)
+_LONG_MAX = 9223372036854775807
 
 
 def _newest_first_key(fetched_at: str, tie: str) -> Column:
     """A struct whose minimum is the newest fetch, ties by the smallest ``tie``."""
     return F.struct(
-        F.coalesce(-F.unix_micros(F.col(fetched_at)), _NEWEST_LAST).alias("k"),
+        F.coalesce(-F.unix_micros(F.col(fetched_at)), F.lit(_LONG_MAX)).alias("k"),
         F.col(tie).alias("t"),
     )
 
