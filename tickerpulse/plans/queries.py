@@ -14,14 +14,22 @@ from tickerpulse.operators import posts as P
 from tickerpulse.operators import quality as Q
 from tickerpulse.operators import quotes as QT
 from tickerpulse.operators import tweets as TW
+from tickerpulse.operators import approx as AP
+from tickerpulse.operators import calendar as CAL
+from tickerpulse.operators import correlation as CO
 from tickerpulse.operators import landing as L
+from tickerpulse.operators import replay as RP
 from tickerpulse.operators import sentiment as SE
 from tickerpulse.operators import social as SO
 from tickerpulse.operators import timeseries as TS
 from tickerpulse.operators import versions as V
-from tickerpulse.functions import fetch_stamp
+from pyspark.sql import functions as F
+
+from tickerpulse.functions import fetch_stamp, snapshot_name
+from tickerpulse.sources import archive as AR
+from tickerpulse.sources.collections import write_json_snapshot
 from tickerpulse.plans import jobs
-from tickerpulse.session import use_utc, warehouse_dir
+from tickerpulse.session import scratch_dir, use_utc, warehouse_dir
 from tickerpulse.sources import load_table
 
 
@@ -289,3 +297,95 @@ def sentiment_ewma(spark: SparkSession, base_dir: str) -> DataFrame:
 def label_consensus(spark: SparkSession, base_dir: str) -> DataFrame:
     """Majority-vote label per hand-labelled tweet."""
     return SE.label_consensus(_table(spark, base_dir, "tweet_labels"))
+
+
+# --- calendar and correlations --------------------------------------------------
+
+
+def _spy_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    return TS.trading_calendar(bars_latest_version(spark, base_dir))
+
+
+def align_posts_to_trading_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each current post with its exchange-local date and next trading day."""
+    posts = posts_latest_version(spark, base_dir).select("id", "created_ts")
+    return CAL.align_to_trading_day(posts, _spy_calendar(spark, base_dir)).select(
+        "id", "created_ts", "local_date", "trading_date"
+    )
+
+
+def market_sentiment_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of each symbol's return with tweet sentiment 0 to 3 trading days earlier."""
+    _, scores = _scores(spark, base_dir)
+    return CO.market_sentiment_correlation(daily_returns(spark, base_dir), scores, _spy_calendar(spark, base_dir))
+
+
+def return_correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairwise correlation of daily returns between symbols with 30 common days."""
+    return CO.return_correlation_matrix(daily_returns(spark, base_dir))
+
+
+# --- approximate aggregates and samples --------------------------------------------
+
+
+def approx_distinct_authors_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct tweet authors per day."""
+    return AP.approx_distinct_authors_daily(_table(spark, base_dir, "raw_tweets"))
+
+
+def approx_retweet_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate retweet quantiles per language."""
+    return AP.approx_retweet_quantiles(tweets_latest_version(spark, base_dir))
+
+
+def approx_top_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate 20 most frequent hashtags."""
+    return AP.approx_top_hashtags(tweets_latest_version(spark, base_dir))
+
+
+def sample_tweets_by_lang(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A 1% sample of current tweets per language."""
+    return AP.sample_by_lang(tweets_latest_version(spark, base_dir))
+
+
+# --- collector replays and archives -----------------------------------------------------
+
+
+_SEARCH_SCHEMA = (
+    "fetch_date date, rank int, id string, text string, created_at string, author_id string, "
+    "retweets bigint, likes bigint, lang string"
+)
+_HOT_SCHEMA = (
+    "fetch_date date, rank int, id string, title string, author string, score bigint, comments bigint, "
+    "created_utc double, url string, selftext string"
+)
+
+
+def _save_snapshots(spark: SparkSession, result: DataFrame, prefix: str, hour: int, name: str, schema: str) -> DataFrame:
+    as_of = F.to_timestamp("fetch_date") + F.expr(f"INTERVAL {hour} HOURS")
+    root = scratch_dir(spark, name)
+    write_json_snapshot(result.withColumn("snapshot", snapshot_name(prefix, as_of)), root)
+    return spark.read.schema(schema).json(root).select(*[c.split()[0] for c in schema.split(", ")])
+
+
+def tweet_search_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay the daily '#SP500 lang:es -is:retweet' search, saving one JSON snapshot per fetch."""
+    result = RP.tweet_search_fetch(tweets_latest_version(spark, base_dir))
+    return _save_snapshots(spark, result, "twitter_sp500", 8, "tweet_search_fetch", _SEARCH_SCHEMA)
+
+
+def hot_posts_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay the daily hot listing of the investing forum, saving one JSON snapshot per fetch."""
+    records = V.post_versions(_table(spark, base_dir, "raw_posts"))
+    result = RP.hot_posts_fetch(records)
+    return _save_snapshots(spark, result, "investing_posts", 8, "hot_posts_fetch", _HOT_SCHEMA)
+
+
+def archive_raw_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive raw tweets and posts by fetch month; report rows per source and month."""
+    root = warehouse_dir(spark, "archive")
+    return AR.archive_raw_by_month(
+        spark,
+        {"tweets": _table(spark, base_dir, "raw_tweets"), "posts": _table(spark, base_dir, "raw_posts")},
+        root,
+    )
