@@ -17,6 +17,7 @@ from tickerpulse.operators import tweets as TW
 from tickerpulse.operators import approx as AP
 from tickerpulse.operators import calendar as CAL
 from tickerpulse.operators import correlation as CO
+from tickerpulse.operators import graph as G
 from tickerpulse.operators import landing as L
 from tickerpulse.operators import replay as RP
 from tickerpulse.operators import sentiment as SE
@@ -389,3 +390,17 @@ def archive_raw_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
         {"tweets": _table(spark, base_dir, "raw_tweets"), "posts": _table(spark, base_dir, "raw_posts")},
         root,
     )
+
+
+# --- graphs ----------------------------------------------------------------------
+
+
+def hashtag_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hashtag communities: components of the pairs used together in five or more tweets."""
+    tweets = tweets_latest_version(spark, base_dir)
+    return G.hashtag_communities(SO.tweet_tags(tweets), SO.hashtag_cooccurrence(tweets))
+
+
+def retweet_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PageRank of accounts in the who-retweets-whom graph."""
+    return G.pagerank(G.retweet_edges(tweets_latest_version(spark, base_dir)))
