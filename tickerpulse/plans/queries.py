@@ -8,30 +8,32 @@ is a UTC instant.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickerpulse.operators import posts as P
-from tickerpulse.operators import quality as Q
-from tickerpulse.operators import quotes as QT
-from tickerpulse.operators import tweets as TW
+from tickerpulse.functions import fetch_stamp, snapshot_name
 from tickerpulse.operators import approx as AP
 from tickerpulse.operators import calendar as CAL
 from tickerpulse.operators import correlation as CO
 from tickerpulse.operators import graph as G
 from tickerpulse.operators import landing as L
+from tickerpulse.operators import models as ML
+from tickerpulse.operators import posts as P
+from tickerpulse.operators import quality as Q
+from tickerpulse.operators import quotes as QT
 from tickerpulse.operators import replay as RP
 from tickerpulse.operators import sentiment as SE
 from tickerpulse.operators import social as SO
 from tickerpulse.operators import timeseries as TS
+from tickerpulse.operators import tweets as TW
 from tickerpulse.operators import versions as V
-from pyspark.sql import functions as F
-
-from tickerpulse.functions import fetch_stamp, snapshot_name
-from tickerpulse.sources import archive as AR
-from tickerpulse.sources.collections import write_json_snapshot
 from tickerpulse.plans import jobs
 from tickerpulse.session import scratch_dir, use_utc, warehouse_dir
+from tickerpulse.sources import archive as AR
 from tickerpulse.sources import load_table
+from tickerpulse.sources.collections import write_json_snapshot
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -404,3 +406,39 @@ def hashtag_communities(spark: SparkSession, base_dir: str) -> DataFrame:
 def retweet_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
     """PageRank of accounts in the who-retweets-whom graph."""
     return G.pagerank(G.retweet_edges(tweets_latest_version(spark, base_dir)))
+
+
+# --- learned models ------------------------------------------------------------------
+
+
+def sentiment_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train a tweet sentiment classifier on hand labels and label every tweet.
+
+    The model and its metadata (training time, hold-out accuracy) are saved
+    under the warehouse folder ``models/sentiment_classifier``.
+    """
+    tweets, scores = _scores(spark, base_dir)
+    features = ML.tweet_sentiment_features(tweets, scores)
+    consensus = SE.label_consensus(_table(spark, base_dir, "tweet_labels"))
+    trained = ML.train_sentiment_classifier(features, consensus)
+    trained = ML.save_model(
+        trained, warehouse_dir(spark, "models/sentiment_classifier"), dt.datetime.now(dt.timezone.utc)
+    )
+    return ML.predict_sentiment(trained, features)
+
+
+def return_direction_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predict each symbol's next-day return direction from daily social activity and sentiment."""
+    tweets, tweet_scores = _scores(spark, base_dir)
+    posts = posts_latest_version(spark, base_dir)
+    post_scores = SE.post_lexicon_sentiment(posts, _table(spark, base_dir, "sentiment_lexicon"))
+    features = ML.direction_features(
+        daily_returns(spark, base_dir),
+        _spy_calendar(spark, base_dir),
+        tweet_scores.filter(F.col("sentiment").isNotNull()),
+        post_scores.filter(F.col("sentiment").isNotNull()),
+        tweets.filter(F.col("created_ts").isNotNull()),
+    )
+    trained, scored = ML.train_direction_model(features)
+    ML.save_model(trained, warehouse_dir(spark, "models/return_direction"), dt.datetime.now(dt.timezone.utc))
+    return scored
