@@ -19,8 +19,10 @@ from tickerpulse.functions import format_timestamp
 from tickerpulse.operators.tweets import search_tweets
 
 
-def _fetch_days(start: dt.date, end: dt.date):
-    return F.lit(start), F.lit(end)
+def _fetch_days(first, last, start: dt.date, end: dt.date):
+    """Days from ``first`` to ``last`` clipped to [start, end]; empty when they miss it."""
+    lo, hi = F.greatest(first, F.lit(start)), F.least(last, F.lit(end))
+    return F.when(lo <= hi, F.sequence(lo, hi))
 
 
 def tweet_search_fetch(
@@ -43,8 +45,7 @@ def tweet_search_fetch(
     shifted = F.col("created_ts") - F.expr(f"INTERVAL {fetch_hour} HOURS")
     first = F.date_add(F.to_date(shifted), 1)
     last = F.to_date(shifted + F.expr(f"INTERVAL {days} DAYS"))
-    lo, hi = _fetch_days(start, end)
-    expanded = matches.withColumn("fetch_date", F.explode(F.sequence(F.greatest(first, lo), F.least(last, hi))))
+    expanded = matches.withColumn("fetch_date", F.explode(_fetch_days(first, last, start, end)))
     w = Window.partitionBy("fetch_date").orderBy(F.col("created_ts").desc(), F.col("id"))
     ranked = expanded.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= max_results)
     return ranked.select(
@@ -94,8 +95,7 @@ def hot_posts_fetch(
     last = F.when(
         F.col("next_fetch").isNull(), F.lit(end)
     ).otherwise(F.to_date(F.col("next_fetch") - hour - F.expr("INTERVAL 1 MICROSECOND")))
-    lo, hi = _fetch_days(start, end)
-    days = versions.withColumn("fetch_date", F.explode(F.sequence(F.greatest(first, lo), F.least(last, hi))))
+    days = versions.withColumn("fetch_date", F.explode(_fetch_days(first, last, start, end)))
     as_of = F.to_timestamp(F.col("fetch_date")) + hour
     cands = days.withColumn("as_of", as_of).filter(
         F.col("r.score").isNotNull() & F.col("r.created_ts").isNotNull() & (F.col("r.created_ts") <= F.col("as_of"))

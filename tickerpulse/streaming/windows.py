@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerpulse.functions import extract_hashtags, lower_tags, parse_timestamp
 from tickerpulse.operators import sentiment as SE
 from tickerpulse.operators import versions as V
-from tickerpulse.streaming.tables import BatchLog, VersionedTable, run_available
+from tickerpulse.streaming.tables import VersionedTable, fetch_order, run_available
 
 
 def _hourly(raw_tweets: DataFrame) -> DataFrame:
@@ -127,39 +127,51 @@ def sentiment_windows(
 ) -> StreamingQuery:
     """Sliding ``hours``-long windows of mean tweet sentiment, one starting every hour.
 
-    Each micro-batch scores the tweets not seen before (ids kept in an
-    append-only log), spreads every scored tweet over the windows that
-    contain it and adds (count, sum) into the window table.
+    Every tweet counts once, as its newest fetch describes it.  The stream
+    keeps each tweet's current (fetch, creation time, sentiment) in a keyed
+    table; a micro-batch scores only tweets that are new or newer than the
+    stored version, and applies the difference to the (count, sum) of the
+    windows they fall in: the old version's contribution leaves, the new
+    one's enters.
     """
-    seen = BatchLog(spark, f"{table}/seen")
+    tweets = VersionedTable(spark, f"{table}/tweets")
     sums = VersionedTable(spark, f"{table}/windows")
+    hour_offsets = F.sequence(F.lit(0), F.lit(hours - 1))
+
+    def spread(df: DataFrame, sign: int) -> DataFrame:
+        start = F.date_trunc("hour", "created_ts")
+        valid = df.filter(F.col("created_ts").isNotNull() & F.col("sentiment").isNotNull())
+        return valid.select(
+            F.explode(F.transform(hour_offsets, lambda k: start - F.make_dt_interval(F.lit(0), k))).alias("window_start"),
+            F.lit(sign).cast("long").alias("tweets"),
+            (F.lit(float(sign)) * F.col("sentiment")).alias("total"),
+        )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ids = batch.select("id").distinct()
-        earlier = seen.read(before=batch_id)
-        new_ids = ids if earlier is None else ids.join(earlier, "id", "left_anti")
-        seen.write(new_ids, batch_id)
-        fresh = batch.join(seen.read_batch(batch_id), "id", "left_semi")
-        current = V.latest_per_key(
-            V.tweet_versions(fresh), ["id"], ["text", "lang", "created_ts", "fetched_at", "retweets", "likes",
-                                              "author_id", "is_retweet"]
-        )
-        scores = SE.tweet_lexicon_sentiment(current, lexicon).filter(
-            F.col("created_ts").isNotNull() & F.col("sentiment").isNotNull()
-        )
-        hour = F.date_trunc("hour", "created_ts")
-        spread = scores.select(
-            F.explode(
-                F.transform(F.sequence(F.lit(0), F.lit(hours - 1)), lambda k: hour - F.make_dt_interval(F.lit(0), k))
-            ).alias("window_start"),
-            "sentiment",
-        )
-        add = spread.groupBy("window_start").agg(
-            F.count(F.lit(1)).alias("tweets"), F.sum("sentiment").alias("total")
-        )
-        old = sums.read(before=batch_id)
-        both = add if old is None else old.unionByName(add)
-        sums.write(both.groupBy("window_start").agg(F.sum("tweets").alias("tweets"), F.sum("total").alias("total")), batch_id)
+        typed = V.tweet_versions(batch)
+        values = ["text", "author_id", "created_ts", "retweets", "likes", "lang", "is_retweet", "fetched_at"]
+        best = typed.groupBy("id").agg(
+            F.min_by(F.struct(*values, "file_name"), fetch_order("fetched_at", "file_name")).alias("r")
+        ).select("id", *[F.col(f"r.{v}").alias(v) for v in values], F.col("r.file_name").alias("file_name"))
+        best = best.withColumn("k", fetch_order("fetched_at", "file_name"))
+        old = tweets.read(before=batch_id)
+        if old is not None:
+            stored = old.select("id", F.col("k").alias("old_k"))
+            best = best.join(stored, "id", "left").filter(F.col("old_k").isNull() | (F.col("k") < F.col("old_k")))
+            best = best.drop("old_k")
+        scored = SE.tweet_lexicon_sentiment(best, lexicon).join(best.select("id", "k"), "id")
+        fresh = scored.select("id", "k", "created_ts", "sentiment")
+        delta = spread(fresh, 1)
+        kept = old
+        if old is not None:
+            replaced = old.join(fresh.select("id"), "id", "left_semi")
+            delta = delta.unionByName(spread(replaced, -1))
+            kept = old.join(fresh.select("id"), "id", "left_anti")
+        tweets.write(fresh if kept is None else kept.unionByName(fresh), batch_id)
+        previous = sums.read(before=batch_id)
+        both = delta if previous is None else previous.unionByName(delta)
+        totals = both.groupBy("window_start").agg(F.sum("tweets").alias("tweets"), F.sum("total").alias("total"))
+        sums.write(totals.filter(F.col("tweets") > 0), batch_id)
 
     return run_available(raw_tweets.writeStream.foreachBatch(write), checkpoint)
 
