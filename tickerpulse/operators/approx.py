@@ -13,16 +13,27 @@ from pyspark.sql import functions as F
 from tickerpulse.functions import extract_hashtags, lower_tags, normalize_lang, parse_timestamp
 
 
-def approx_distinct_authors_daily(raw_tweets: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct authors per UTC day of creation (HyperLogLog++)."""
+def daily_author_sketches(raw_tweets: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One HyperLogLog sketch of the distinct authors per UTC day of creation.
+
+    The sketches are small, fixed-size binaries that merge (``hll_union_agg``)
+    into weekly or monthly counts without touching the tweets again.  Small
+    days stay exact: the sketch keeps individual hashes until it fills.
+    """
     rows = raw_tweets.select("author_id", parse_timestamp("created_at").alias("created_ts")).filter(
         F.col("author_id").isNotNull() & F.col("created_ts").isNotNull()
     )
     return rows.groupBy(F.to_date("created_ts").alias("day")).agg(
-        F.approx_count_distinct("author_id", rsd).cast("double").alias("authors_estimate")
+        F.hll_sketch_agg("author_id", lg_config_k).alias("authors_sketch")
     )
 
 
+def approx_distinct_authors_daily(raw_tweets: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct authors per UTC day of creation (about 0.8% standard error)."""
+    sketches = daily_author_sketches(raw_tweets, lg_config_k)
+    return sketches.select("day", F.hll_sketch_estimate("authors_sketch").cast("double").alias("authors_estimate"))
+
+
 def approx_retweet_quantiles(current_tweets: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per language: exact tweet count and approximate median, p90 and p99 of retweets."""
     rows = current_tweets.filter(F.col("retweets").isNotNull()).select(

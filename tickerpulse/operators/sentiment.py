@@ -2,9 +2,9 @@
 
 Scoring explodes each text into words, looks every word up in the lexicon
 with a hash join (the lexicon is broadcast once its size is checked) and
-averages the weights per record.  The current-record tables are already
-hash-partitioned by id, and explode and a broadcast join keep that
-partitioning, so the per-record average needs no further shuffle.
+averages the weights per record.  The average is combined map-side, inside
+the task that exploded the text, so only one partial row per record (not
+one per word) crosses the shuffle.
 """
 
 from __future__ import annotations
