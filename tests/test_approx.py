@@ -66,3 +66,15 @@ def test_sample_size_per_language(spark, sf001):
         assert abs(kept.get(lang, 0) - 0.01 * n) <= 4 * math.sqrt(0.01 * 0.99 * n) + 1
     again = sorted(r.id for r in Q.sample_tweets_by_lang(spark, sf001).collect())
     assert again == sorted(ids)
+
+
+def test_weekly_distinct_authors_within_five_percent(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/raw_tweets.parquet")
+    week = F.date_trunc("week", parse_timestamp("created_at")).cast("date")
+    exact = dict(
+        raw.filter(F.col("author_id").isNotNull()).select("author_id", week.alias("w")).filter(F.col("w").isNotNull())
+        .groupBy("w").agg(F.count_distinct("author_id")).collect()
+    )
+    est = dict(Q.weekly_distinct_authors(spark, sf001).collect())
+    assert set(est) == set(exact)
+    assert all(abs(est[w] - exact[w]) <= 0.05 * exact[w] for w in exact)

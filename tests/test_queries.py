@@ -25,7 +25,7 @@ BATCH_QUERIES = [
     "hashtag_cooccurrence", "tweet_lexicon_sentiment", "post_lexicon_sentiment", "daily_sentiment_index",
     "hashtag_sentiment", "lexicon_coverage", "sentiment_ewma", "label_consensus", "align_posts_to_trading_day",
     "market_sentiment_correlation", "return_correlation_matrix", "tweet_search_fetch", "hot_posts_fetch",
-    "archive_raw_by_month", "hashtag_communities",
+    "archive_raw_by_month", "hashtag_communities", "compact_series", "symbol_sentiment_daily",
 ]
 
 _CONNECTIONS: dict = {}

@@ -34,6 +34,15 @@ def approx_distinct_authors_daily(raw_tweets: DataFrame, lg_config_k: int = 14)
     return sketches.select("day", F.hll_sketch_estimate("authors_sketch").cast("double").alias("authors_estimate"))
 
 
+def weekly_distinct_authors(daily_sketches: DataFrame) -> DataFrame:
+    """Distinct authors per Monday-based week, from merged daily sketches."""
+    week = F.date_trunc("week", F.col("day")).cast("date")
+    merged = daily_sketches.groupBy(week.alias("week_start")).agg(
+        F.hll_union_agg("authors_sketch").alias("sketch")
+    )
+    return merged.select("week_start", F.hll_sketch_estimate("sketch").cast("double").alias("authors_estimate"))
+
+
 def approx_retweet_quantiles(current_tweets: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per language: exact tweet count and approximate median, p90 and p99 of retweets."""
     rows = current_tweets.filter(F.col("retweets").isNotNull()).select(

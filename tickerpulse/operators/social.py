@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions import cashtags, extract_hashtags, lower_tags
+from tickerpulse.operators.calendar import align_to_trading_day
 
 
 def _zero(c: str):
@@ -146,3 +147,20 @@ def hashtag_cooccurrence(current_tweets: DataFrame) -> DataFrame:
     return pairs.groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b")).agg(
         F.sum("w").alias("tweets")
     )
+
+
+def symbol_sentiment_daily(current_tweets: DataFrame, tweet_scores: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per cashtag symbol and trading day: tweets, distinct authors, scored tweets and mean sentiment.
+
+    Tweets are aligned to the first trading day on or after their
+    exchange-local date; a symbol counts once per tweet.
+    """
+    mentions = current_tweets.select("id", "author_id", "created_ts", F.explode(cashtags("text")).alias("symbol"))
+    aligned = align_to_trading_day(mentions, calendar).filter(F.col("trading_date").isNotNull())
+    scored = aligned.join(tweet_scores.select("id", "sentiment"), "id", "left")
+    return scored.groupBy("symbol", "trading_date").agg(
+        F.count(F.lit(1)).alias("tweets"),
+        F.count_distinct("author_id").alias("authors"),
+        F.count("sentiment").alias("scored"),
+        F.avg("sentiment").alias("mean_sentiment"),
+    )

@@ -442,3 +442,22 @@ def return_direction_model(spark: SparkSession, base_dir: str) -> DataFrame:
     trained, scored = ML.train_direction_model(features)
     ML.save_model(trained, warehouse_dir(spark, "models/return_direction"), dt.datetime.now(dt.timezone.utc))
     return scored
+
+
+# --- further analytics ---------------------------------------------------------------
+
+
+def compact_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last 100 current bars of every symbol."""
+    return QT.compact_series(bars_latest_version(spark, base_dir)).select(*QT.BAR_COLUMNS)
+
+
+def weekly_distinct_authors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct tweet authors per week, merged from daily sketches."""
+    return AP.weekly_distinct_authors(AP.daily_author_sketches(_table(spark, base_dir, "raw_tweets")))
+
+
+def symbol_sentiment_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tweets, authors and mean sentiment per cashtag symbol and trading day."""
+    tweets, scores = _scores(spark, base_dir)
+    return SO.symbol_sentiment_daily(tweets.filter(F.col("created_ts").isNotNull()), scores, _spy_calendar(spark, base_dir))
