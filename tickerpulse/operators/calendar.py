@@ -2,9 +2,9 @@
 
 The calendar is the set of dates the reference symbol traded.  Mapping a
 date to the first trading date on or after it is an as-of lookup; it is
-built over *distinct days* (the calendar plus the days that occur in the
-data), whose number is bounded by the span of time covered, not by the
-number of records, and then joined back to the records by equality.
+turned into an equi-join by expanding the calendar into one row per
+calendar day, whose number is bounded by the span of time covered, not by
+the number of records.
 """
 
 from __future__ import annotations
@@ -21,17 +21,17 @@ def local_date(ts: str = "created_ts", zone: str = EXCHANGE_ZONE):
     return F.to_date(F.from_utc_timestamp(F.col(ts), zone))
 
 
-def next_trading_day(days: DataFrame, calendar: DataFrame) -> DataFrame:
-    """For each ``day`` of ``days``, the least calendar ``date`` on or after it.
+def trading_day_map(calendar: DataFrame) -> DataFrame:
+    """(day, trading_date) for every calendar day from the first to the last trading date.
 
-    Returns (day, trading_date); trading_date is null past the calendar's end.
+    Each trading date t covers the days after the previous trading date up
+    to t itself, so the map has one row per calendar day of the span.
     """
-    cal = calendar.select(F.col("date").alias("day"), F.col("date").alias("t"))
-    wanted = days.select("day").distinct().select("day", F.lit(None).cast("date").alias("t"))
-    both = cal.unionByName(wanted).groupBy("day").agg(F.max("t").alias("t"))
-    # One row per distinct day: an ordered scan over a calendar-sized set.
-    ahead = Window.orderBy("day").rowsBetween(0, Window.unboundedFollowing)
-    return both.select("day", F.min("t").over(ahead).alias("trading_date"))
+    dates = calendar.select("date").distinct()
+    # One row per trading date: an ordered scan over a calendar-sized set.
+    prev = F.lag("date").over(Window.orderBy("date"))
+    spans = dates.select(F.coalesce(F.date_add(prev, 1), F.col("date")).alias("lo"), F.col("date").alias("trading_date"))
+    return spans.select(F.explode(F.sequence("lo", "trading_date")).alias("day"), "trading_date")
 
 
 def calendar_positions(calendar: DataFrame) -> DataFrame:
@@ -40,9 +40,16 @@ def calendar_positions(calendar: DataFrame) -> DataFrame:
 
 
 def align_to_trading_day(records: DataFrame, calendar: DataFrame, ts: str = "created_ts") -> DataFrame:
-    """Add ``local_date`` and ``trading_date`` to records with a non-null ``ts``."""
+    """Add ``local_date`` and ``trading_date`` to records with a non-null ``ts``.
+
+    Days before the first trading date map to it (a scalar subquery); days
+    after the last map to null.  The records are read once: the map comes
+    from the calendar alone and has one row per calendar day, so adaptive
+    execution broadcasts it once its size is measured.
+    """
+    first = calendar.agg(F.min("date")).scalar()
     dated = records.filter(F.col(ts).isNotNull()).withColumn("local_date", local_date(ts))
-    mapping = next_trading_day(dated.select(F.col("local_date").alias("day")), calendar)
-    # The mapping has one row per distinct day; adaptive execution sees its
-    # measured size at run time and broadcasts it.
-    return dated.join(mapping.withColumnRenamed("day", "local_date"), "local_date", "left")
+    mapping = trading_day_map(calendar).withColumnRenamed("day", "local_date")
+    joined = dated.join(mapping, "local_date", "left")
+    early = F.col("local_date") < first
+    return joined.withColumn("trading_date", F.when(early, first).otherwise(F.col("trading_date")))

@@ -56,7 +56,7 @@ def train_sentiment_classifier(
     consensus: DataFrame,
     holdout: float = 0.2,
     seed: int = 7,
-    num_features: int = 1 << 16,
+    num_features: int = 1 << 14,
 ) -> TrainedModel:
     """Fit a multinomial logistic regression on hand-labelled tweets.
 
@@ -76,7 +76,7 @@ def train_sentiment_classifier(
             IDF(inputCol="tf", outputCol="tfidf"),
             VectorAssembler(inputCols=["tfidf", "lex_sentiment", "lex_matched"], outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label_idx", family="multinomial",
-                               maxIter=200, regParam=0.05, elasticNetParam=0.0),
+                               maxIter=60, regParam=0.05, elasticNetParam=0.0, tol=1e-5),
         ]
     )
     model = pipeline.fit(train)

@@ -317,10 +317,33 @@ def align_posts_to_trading_day(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back.
+
+    Used before anything that reads its input many times (model training
+    iterates over it), so the lineage is computed once and cut.
+    """
+    path = scratch_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _materialized_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current bars written once to the checkpoint folder, for queries that read them several times.
+
+    Decoding the quote responses is the costly part of every market query;
+    the current-bar table is small (one row per symbol and day), so it is
+    computed once, written under the shared checkpoint folder, and re-read
+    rather than recomputed per use.
+    """
+    return _materialize(spark, bars_latest_version(spark, base_dir), "current_bars")
+
+
 def market_sentiment_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Correlation of each symbol's return with tweet sentiment 0 to 3 trading days earlier."""
     _, scores = _scores(spark, base_dir)
-    return CO.market_sentiment_correlation(daily_returns(spark, base_dir), scores, _spy_calendar(spark, base_dir))
+    bars = _materialized_bars(spark, base_dir)
+    return CO.market_sentiment_correlation(TS.daily_returns(bars), scores, TS.trading_calendar(bars))
 
 
 def return_correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -418,7 +441,7 @@ def sentiment_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     under the warehouse folder ``models/sentiment_classifier``.
     """
     tweets, scores = _scores(spark, base_dir)
-    features = ML.tweet_sentiment_features(tweets, scores)
+    features = _materialize(spark, ML.tweet_sentiment_features(tweets, scores), "sentiment_features")
     consensus = SE.label_consensus(_table(spark, base_dir, "tweet_labels"))
     trained = ML.train_sentiment_classifier(features, consensus)
     trained = ML.save_model(
@@ -432,14 +455,15 @@ def return_direction_model(spark: SparkSession, base_dir: str) -> DataFrame:
     tweets, tweet_scores = _scores(spark, base_dir)
     posts = posts_latest_version(spark, base_dir)
     post_scores = SE.post_lexicon_sentiment(posts, _table(spark, base_dir, "sentiment_lexicon"))
+    bars = _materialized_bars(spark, base_dir)
     features = ML.direction_features(
-        daily_returns(spark, base_dir),
-        _spy_calendar(spark, base_dir),
+        TS.daily_returns(bars),
+        TS.trading_calendar(bars),
         tweet_scores.filter(F.col("sentiment").isNotNull()),
         post_scores.filter(F.col("sentiment").isNotNull()),
         tweets.filter(F.col("created_ts").isNotNull()),
     )
-    trained, scored = ML.train_direction_model(features)
+    trained, scored = ML.train_direction_model(_materialize(spark, features, "direction_features"))
     ML.save_model(trained, warehouse_dir(spark, "models/return_direction"), dt.datetime.now(dt.timezone.utc))
     return scored
 
