@@ -121,10 +121,10 @@ def return_correlation_matrix(returns: DataFrame, min_days: int = 30, block_size
     by two blocks' history, whatever the number of symbols.
     """
     r = returns.filter(F.col("daily_return").isNotNull()).select("symbol", "date", "daily_return")
-    n_symbols = r.select("symbol").distinct().count()
-    k = max(1, math.ceil(n_symbols / block_size))
-    blocked = r.withColumn("b", F.pmod(F.xxhash64("symbol"), F.lit(k)))
-    fanned = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(k - 1).cast("long")))).select(
+    # The number of blocks, as a scalar subquery: no separate pass over the returns.
+    k = r.agg(F.greatest(F.lit(1), F.ceil(F.count_distinct("symbol") / F.lit(block_size))).cast("long")).scalar()
+    blocked = r.withColumn("b", F.pmod(F.xxhash64("symbol"), k))
+    fanned = blocked.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), k - 1))).select(
         "symbol",
         "date",
         "daily_return",

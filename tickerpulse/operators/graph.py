@@ -1,9 +1,9 @@
 """Iterative graph jobs over DataFrames: connected components and PageRank.
 
 Both iterate joins and aggregations until a fixed point.  Every few rounds
-the state is checkpointed (reliably, to the session's checkpoint folder)
-so the lineage, and the work a lost executor forces Spark to redo, stays
-bounded; the convergence test is a single aggregate per check.
+the state is written to the session's shared checkpoint folder and read
+back, so the lineage, and the work a lost executor forces Spark to redo,
+stays bounded; the convergence test is a single aggregate per check.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerpulse.session import checkpoint_root
+from tickerpulse.session import materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, check_every: int = 4, max_rounds: int = 1000) -> DataFrame:
@@ -22,10 +22,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, check_every: int =
     itself and its neighbours; labels only decrease, so the loop stops when
     a round changes nothing.
     """
-    checkpoint_root(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
+    both = materialize(both.filter(F.col("src") != F.col("dst")).distinct(), "components_edges")
+    labels = materialize(nodes.select("node").distinct().select("node", F.col("node").alias("label")), "components")
     rounds = 0
     while rounds < max_rounds:
         prev = labels
@@ -35,7 +34,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, check_every: int =
                 "node", F.least("label", F.coalesce("nbr", "label")).alias("label")
             )
             rounds += 1
-        labels = labels.checkpoint()
+        labels = materialize(labels, "components")
         changed = labels.join(prev.withColumnRenamed("label", "old"), "node").filter(
             F.col("label") != F.col("old")
         ).limit(1).count()
@@ -87,21 +86,19 @@ def pagerank(
     end.  Iteration stops when ``check_every`` rounds change the ranks by
     less than ``tol`` (L1).
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("w_out"))
-    trans = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p")).checkpoint()
-    nodes = (
-        edges.select(F.col("src").alias("node"))
-        .unionByName(edges.select(F.col("dst").alias("node")))
-        .distinct()
-        .checkpoint()
+    trans = materialize(
+        edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p")), "pagerank_edges"
+    )
+    nodes = materialize(
+        edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct(),
+        "pagerank_nodes",
     )
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("pagerank"))
     base = F.lit((1 - damping) / n)
-    x = nodes.select("node", base.alias("x")).checkpoint()
+    x = materialize(nodes.select("node", base.alias("x")), "pagerank")
     rounds = 0
     while rounds < max_rounds:
         prev = x
@@ -113,7 +110,7 @@ def pagerank(
                 "node", (base + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x")
             )
             rounds += 1
-        x = x.checkpoint()
+        x = materialize(x, "pagerank")
         delta = x.join(prev.withColumnRenamed("x", "old"), "node").agg(
             F.sum(F.abs(F.col("x") - F.col("old"))).alias("l1")
         ).first()["l1"]

@@ -30,7 +30,7 @@ from tickerpulse.operators import timeseries as TS
 from tickerpulse.operators import tweets as TW
 from tickerpulse.operators import versions as V
 from tickerpulse.plans import jobs
-from tickerpulse.session import scratch_dir, use_utc, warehouse_dir
+from tickerpulse.session import materialize, scratch_dir, use_utc, warehouse_dir
 from tickerpulse.sources import archive as AR
 from tickerpulse.sources import load_table
 from tickerpulse.sources.collections import write_json_snapshot
@@ -317,17 +317,6 @@ def align_posts_to_trading_day(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once under the shared checkpoint folder and read it back.
-
-    Used before anything that reads its input many times (model training
-    iterates over it), so the lineage is computed once and cut.
-    """
-    path = scratch_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def _materialized_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current bars written once to the checkpoint folder, for queries that read them several times.
 
@@ -336,7 +325,7 @@ def _materialized_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     computed once, written under the shared checkpoint folder, and re-read
     rather than recomputed per use.
     """
-    return _materialize(spark, bars_latest_version(spark, base_dir), "current_bars")
+    return materialize(bars_latest_version(spark, base_dir), "current_bars")
 
 
 def market_sentiment_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -441,7 +430,7 @@ def sentiment_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     under the warehouse folder ``models/sentiment_classifier``.
     """
     tweets, scores = _scores(spark, base_dir)
-    features = _materialize(spark, ML.tweet_sentiment_features(tweets, scores), "sentiment_features")
+    features = materialize(ML.tweet_sentiment_features(tweets, scores), "sentiment_features")
     consensus = SE.label_consensus(_table(spark, base_dir, "tweet_labels"))
     trained = ML.train_sentiment_classifier(features, consensus)
     trained = ML.save_model(
@@ -463,7 +452,7 @@ def return_direction_model(spark: SparkSession, base_dir: str) -> DataFrame:
         post_scores.filter(F.col("sentiment").isNotNull()),
         tweets.filter(F.col("created_ts").isNotNull()),
     )
-    trained, scored = ML.train_direction_model(_materialize(spark, features, "direction_features"))
+    trained, scored = ML.train_direction_model(materialize(features, "direction_features"))
     ML.save_model(trained, warehouse_dir(spark, "models/return_direction"), dt.datetime.now(dt.timezone.utc))
     return scored
 

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -70,3 +70,17 @@ def warehouse_dir(spark: SparkSession, name: str) -> str:
     rerun semantics are exercised.
     """
     return f"{checkpoint_root(spark)}/warehouse/{name}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan only
+    once (a reliable checkpoint of an uncached plan computes it twice: once
+    for the action, once for the write).  Use it before anything that reads
+    its input many times, such as iterative jobs and model training.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
