@@ -154,3 +154,17 @@ def test_nfc_words(spark):
     decomposed = "Caída CAÍDA caida"
     words = one(spark, decomposed).select(TF.word_tokens("v")).first()[0]
     assert words == ["caída", "caída", "caida"]
+
+
+def test_conform_schema(spark):
+    from pyspark.sql import types as T
+
+    from tickerpulse.operators.quality import conform_schema
+
+    df = spark.createDataFrame([("1", "12", "x"), ("2", "n/a", "y")], "id string, score string, extra string")
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("score", T.LongType()),
+                           T.StructField("comments", T.LongType())])
+    out = conform_schema(df, schema)
+    assert out.columns == ["id", "score", "comments", "extra"]
+    assert dict(out.dtypes)["comments"] == "bigint"
+    assert [tuple(r) for r in out.orderBy("id").collect()] == [("1", 12, None, "x"), ("2", None, None, "y")]

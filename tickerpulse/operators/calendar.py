@@ -1,6 +1,6 @@
 """Trading calendar: exchange-local dates and the next trading day.
 
-The calendar is the set of dates the reference symbol traded.  Mapping a
+The calendar is the set of dates the calendar symbol (SPY) traded.  Mapping a
 date to the first trading date on or after it is an as-of lookup; it is
 turned into an equi-join by expanding the calendar into one row per
 calendar day, whose number is bounded by the span of time covered, not by

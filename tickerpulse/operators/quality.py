@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickerpulse.functions import parse_timestamp, subreddit_from_file_name
 
@@ -61,3 +62,20 @@ def bar_quality_report(current_bars: DataFrame) -> DataFrame:
         F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in checks])
     )
     return current_bars.select("symbol", "date", codes.alias("issues")).filter(F.size("issues") > 0)
+
+
+def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
+    """Give records the declared fields and types.
+
+    Each declared field is read with ``try_cast`` (unreadable values become
+    null instead of failing the job); a declared field the input lacks is
+    added as a typed null; columns outside the schema are kept after the
+    declared ones.
+    """
+    present = set(df.columns)
+    declared = [
+        (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ]
+    extra = [c for c in df.columns if c not in set(schema.fieldNames())]
+    return df.select(*declared, *extra)

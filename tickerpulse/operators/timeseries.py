@@ -94,7 +94,7 @@ def volume_spikes(current_bars: DataFrame, n: int = 20, factor: float = 3.0) ->
 
 
 def trading_calendar(current_bars: DataFrame, symbol: str = "SPY") -> DataFrame:
-    """The trading dates: the dates present for the reference symbol."""
+    """The trading dates: the dates present for the calendar symbol."""
     return current_bars.filter(F.col("symbol") == symbol).select("date").distinct()
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerpulse import schemas as S
-from tickerpulse.functions import encode_json, fetch_stamp, subreddit_from_file_name
+from tickerpulse.functions import fetch_stamp, subreddit_from_file_name
 from tickerpulse.operators.quotes import decode_snapshots, payload_status
 
 
@@ -147,8 +147,3 @@ def write_json_snapshot(df: DataFrame, root: str, key: str = "snapshot") -> None
         .option("ignoreNullFields", False)
         .json(root)
     )
-
-
-def encode_records(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One JSON text per row, keeping null fields."""
-    return df.select(encode_json(F.struct(*columns)).alias("json"))

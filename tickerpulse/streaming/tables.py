@@ -86,11 +86,6 @@ class BatchLog:
         df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
 
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    """An empty DataFrame with the given schema."""
-    return spark.createDataFrame([], schema)
-
-
 def run_available(writer, checkpoint: str):
     """Start a writer that processes everything available, then stops."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
