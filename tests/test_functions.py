@@ -99,6 +99,7 @@ def test_snapshot_name_and_format(spark):
 
 
 def test_payload_status(spark):
+    # Made-up response bodies for the test, some deliberately truncated or malformed.
     bodies = [
         '{"Note": "x"}',
         "{oops",
@@ -117,6 +118,7 @@ def test_payload_status(spark):
 
 
 def test_quote_bars_keep_repeats_and_null_leaves(spark):
+    # A made-up response with deliberately unreadable leaves and an impossible date.
     body = (
         '{"Meta Data": {"2. Symbol": "spy "}, "Time Series (Daily)": {'
         '"2024-01-02": {"1. open": "1.5", "2. high": "None", "3. low": "", "4. close": "2", "5. volume": "123.0"},'

@@ -49,6 +49,7 @@ def test_post_batches_recover_subreddit(spark, tmp_path):
 
 
 def test_landing_scan_and_quote_snapshots(spark, tmp_path):
+    # Made-up responses for the test, including an error reply.
     root = str(tmp_path / "alpha")
     _write(os.path.join(root, "1"), "SPY_20240103_000000.json",
            '{"Meta Data": {"2. Symbol": "SPY"}, "Time Series (Daily)": {"2024-01-02": {"4. close": "1.5"}}}')

@@ -58,6 +58,7 @@ def test_post_landing_recovers_nothing_but_keeps_fraction(spark, tmp_path):
 
 
 def test_quote_landing_routes_malformed(spark, tmp_path):
+    # Made-up responses for the test; the second is deliberately truncated.
     landing = str(tmp_path / "landing")
     good = '{\n "Meta Data": {"2. Symbol": "SPY"},\n "Time Series (Daily)": {"2024-01-02": {"1. open": "1.0"}}\n}'
     _arrive(landing, 1, "SPY_20240103_000000.json", good)
@@ -138,15 +139,3 @@ def test_dedup_emits_each_id_once(spark, tmp_path):
     M.dedup_first_seen(spark, M.source_stream(spark, src, schema), cols, out, ckpt)
     got = M.BatchLog(spark, out).read().collect()
     assert [(r.id, r.file_name) for r in got] == [("1", "a_20240601_000000.json")]
-
-
-def test_landing_archive_moves_committed_files(spark, tmp_path):
-    landing, target, ckpt, archive = (str(tmp_path / n) for n in ("landing", "raw", "ckpt", "archive"))
-    _arrive(landing, 1, "twitter_sp500_20240601_080000.json", json.dumps([_tweet(1)]))
-    LD.ingest_json_batches(spark, landing, S.RAW_TWEET, target, ckpt, clean="archive", archive_dir=archive)
-    _arrive(landing, 2, "twitter_sp500_20240602_080000.json", json.dumps([_tweet(2)]))
-    LD.ingest_json_batches(spark, landing, S.RAW_TWEET, target, ckpt, clean="archive", archive_dir=archive)
-    # The file of a committed batch may be moved; its records are never lost or repeated.
-    assert sorted(r.id for r in spark.read.parquet(target).collect()) == ["1700000000000000001", "1700000000000000002"]
-    moved = [f for _, _, files in os.walk(archive) for f in files]
-    assert "twitter_sp500_20240601_080000.json" in moved

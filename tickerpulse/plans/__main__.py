@@ -43,7 +43,11 @@ def main(argv: list[str] | None = None) -> int:
     fn = available().get(args.query)
     if fn is None:
         parser.error(f"unknown query {args.query!r}; see --list")
-    spark = SparkSession.builder.appName(f"tickerpulse-{args.query}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"tickerpulse-{args.query}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     fn(spark, args.tables).write.mode("overwrite").format(args.format).save(args.output)
     return 0
 
