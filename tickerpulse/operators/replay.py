@@ -68,14 +68,25 @@ def hot_posts_fetch(
     end: dt.date = dt.date(2024, 12, 31),
     fetch_hour: int = 8,
     limit: int = 50,
+    probe_days: int = 3,
 ) -> DataFrame:
     """Daily hot listing of a forum: top posts by ``score / (2 + age_hours)``.
 
     ``post_records`` are raw post records with ``created_ts``, ``subreddit``
     (recovered) and ``fetched_at``.  On day D (as_of = D + fetch_hour) a
     post is represented by its record from the newest file fetched at or
-    before as_of; each record version is therefore expanded only to the
-    fetch days between its own fetch and the post's next fetch.
+    before as_of, so each record version is a candidate from its own fetch
+    until the post's next fetch.
+
+    A version's score decays with age, so most versions drop out of the top
+    ``limit`` within days while staying candidates until the span ends.  To
+    avoid expanding every version over all its remaining days, the job first
+    ranks each version over its first ``probe_days`` days only.  The
+    ``limit``-th value of that subset is a lower bound on the true cut-off
+    of each day; the least bound over the following days then tells how
+    many days a version (its score fixed) can stay above it, and versions
+    are expanded only that far.  Rows cut this way rank below at least
+    ``limit`` others, so the result is exact.
     """
     recs = post_records.filter(F.lower("subreddit") == subreddit.lower()).filter(
         F.col("fetched_at").isNotNull()
@@ -88,22 +99,58 @@ def hot_posts_fetch(
         ).alias("r")
     )
     nxt = F.lead("fetched_at").over(Window.partitionBy("id").orderBy("fetched_at"))
-    versions = per_fetch.withColumn("next_fetch", nxt)
     hour = F.expr(f"INTERVAL {fetch_hour} HOURS")
-    # Days whose as_of lies in [fetched_at, next_fetch).
-    first = F.to_date(F.col("fetched_at") - hour + F.expr("INTERVAL 1 DAY") - F.expr("INTERVAL 1 MICROSECOND"))
-    last = F.when(
-        F.col("next_fetch").isNull(), F.lit(end)
-    ).otherwise(F.to_date(F.col("next_fetch") - hour - F.expr("INTERVAL 1 MICROSECOND")))
-    days = versions.withColumn("fetch_date", F.explode(_fetch_days(first, last, start, end)))
-    as_of = F.to_timestamp(F.col("fetch_date")) + hour
-    cands = days.withColumn("as_of", as_of).filter(
-        F.col("r.score").isNotNull() & F.col("r.created_ts").isNotNull() & (F.col("r.created_ts") <= F.col("as_of"))
+    one_us = F.expr("INTERVAL 1 MICROSECOND")
+    # Days whose as_of lies in [fetched_at, next_fetch), clipped to the span.
+    first = F.to_date(F.col("fetched_at") - hour + F.expr("INTERVAL 1 DAY") - one_us)
+    last = F.when(F.col("next_fetch").isNull(), F.lit(end)).otherwise(F.to_date(F.col("next_fetch") - hour - one_us))
+    versions = (
+        per_fetch.withColumn("next_fetch", nxt)
+        .filter(F.col("r.score").isNotNull() & F.col("r.created_ts").isNotNull())
+        .select(
+            "id",
+            "r",
+            F.greatest(first, F.lit(start)).alias("d1"),
+            F.least(last, F.lit(end)).alias("d2"),
+        )
+        .filter(F.col("d1") <= F.col("d2"))
+    )
+
+    def ranked_days(df: DataFrame, last_day) -> DataFrame:
+        days = df.withColumn("fetch_date", F.explode(F.sequence("d1", last_day)))
+        as_of = F.to_timestamp(F.col("fetch_date")) + hour
+        cands = days.withColumn("as_of", as_of).filter(F.col("r.created_ts") <= F.col("as_of"))
+        age_hours = (F.unix_micros("as_of") - F.unix_micros(F.col("r.created_ts"))) / F.lit(3_600_000_000.0)
+        return cands.withColumn("rank_value", F.col("r.score") / (F.lit(2.0) + age_hours))
+
+    def top(df: DataFrame) -> DataFrame:
+        w = Window.partitionBy("fetch_date").orderBy(F.col("rank_value").desc(), F.col("id"))
+        return df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit)
+
+    # Lower bound of each day's cut-off, from the versions' first days only.
+    probe = top(ranked_days(versions, F.least("d2", F.date_add("d1", probe_days - 1))))
+    cut = probe.filter(F.col("rank") == limit).select("fetch_date", F.col("rank_value").alias("bound"))
+    span = F.sequence(F.lit(start), F.lit(end))
+    days = versions.sparkSession.range(1).select(F.explode(span).alias("fetch_date"))
+    # One row per day of the span: the least bound over that day and all later ones.
+    ahead = Window.orderBy(F.col("fetch_date").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    floor = days.join(cut, "fetch_date", "left").select(
+        F.col("fetch_date").alias("d1"),
+        F.min(F.coalesce("bound", F.lit(float("-inf")))).over(ahead).alias("floor"),
+    )
+    bounded = versions.join(floor, "d1", "left")
+    score = F.col("r.score").cast("double")
+    max_age_hours = F.least(score / F.col("floor") - F.lit(2.0), F.lit(24.0 * 800))
+    reach = F.to_date(
+        F.col("r.created_ts") + F.make_dt_interval(hours=F.floor(max_age_hours).cast("int")) - hour
+    )
+    last_useful = (
+        F.when(~(F.col("floor") > 0), F.col("d2"))
+        .when(score <= 0, F.date_sub("d1", 1))
+        .otherwise(F.least("d2", reach))
     )
-    age_hours = (F.unix_micros("as_of") - F.unix_micros(F.col("r.created_ts"))) / F.lit(3_600_000_000.0)
-    ranked_in = cands.withColumn("rank_value", F.col("r.score") / (F.lit(2.0) + age_hours))
-    w = Window.partitionBy("fetch_date").orderBy(F.col("rank_value").desc(), F.col("id"))
-    ranked = ranked_in.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit)
+    kept = bounded.withColumn("d3", last_useful).filter(F.col("d3") >= F.col("d1"))
+    ranked = top(ranked_days(kept, F.col("d3")))
     return ranked.select(
         "fetch_date",
         F.col("rank").cast("int").alias("rank"),
