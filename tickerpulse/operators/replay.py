@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions import format_timestamp
-from tickerpulse.operators.tweets import search_tweets
+from tickerpulse.operators.tweets import cap_search_results, filter_recent, search_tweets
 
 
 def _fetch_days(first, last, start: dt.date, end: dt.date):
@@ -163,3 +163,64 @@ def hot_posts_fetch(
         F.col("r.url").alias("url"),
         F.col("r.selftext").alias("selftext"),
     )
+
+
+def hot_posts(
+    post_records: DataFrame,
+    as_of: dt.datetime,
+    subreddits: tuple[str, ...] = ("investing",),
+    limit: int = 50,
+) -> DataFrame:
+    """One hot listing per subreddit as fetched at ``as_of``.
+
+    Each post is represented by its record from the newest file fetched at
+    or before ``as_of``; posts created later or without a score are left
+    out; the top ``limit`` by ``score / (2 + age_hours)`` are numbered per
+    subreddit (ties by id).
+    """
+    wanted = [s.lower() for s in subreddits]
+    at = F.lit(as_of)
+    recs = post_records.withColumn("sub", F.lower("subreddit")).filter(
+        F.col("sub").isin(wanted) & F.col("fetched_at").isNotNull() & (F.col("fetched_at") <= at)
+    )
+    newest = recs.groupBy("sub", "id").agg(
+        F.min_by(
+            F.struct("title", "author", "score", "comments", "created_utc", "created_ts", "url", "selftext"),
+            F.struct(-F.unix_micros("fetched_at"), F.col("file_name")),
+        ).alias("r")
+    )
+    cands = newest.filter(
+        F.col("r.score").isNotNull() & F.col("r.created_ts").isNotNull() & (F.col("r.created_ts") <= at)
+    )
+    age_hours = (F.unix_micros(at) - F.unix_micros(F.col("r.created_ts"))) / F.lit(3_600_000_000.0)
+    w = Window.partitionBy("sub").orderBy(F.col("rank_value").desc(), F.col("id"))
+    ranked = (
+        cands.withColumn("rank_value", F.col("r.score") / (F.lit(2.0) + age_hours))
+        .withColumn("rank", F.row_number().over(w))
+        .filter(F.col("rank") <= limit)
+    )
+    return ranked.select(
+        F.col("sub").alias("subreddit"),
+        F.col("rank").cast("int").alias("rank"),
+        "id",
+        F.col("r.title").alias("title"),
+        F.coalesce(F.col("r.author"), F.lit("None")).alias("author"),
+        F.col("r.score").alias("score"),
+        F.col("r.comments").alias("comments"),
+        F.col("r.created_utc").alias("created_utc"),
+        F.col("r.url").alias("url"),
+        F.col("r.selftext").alias("selftext"),
+    )
+
+
+def search_at(
+    current_tweets: DataFrame,
+    as_of: dt.datetime,
+    days: int = 7,
+    max_results: int = 50,
+    hashtag: str = "SP500",
+    lang: str = "es",
+) -> DataFrame:
+    """One search as run at ``as_of``: matches of the last ``days`` days, newest first, capped."""
+    matches = search_tweets(current_tweets, hashtag=hashtag, lang=lang)
+    return cap_search_results(filter_recent(matches, as_of, days), max_results)
