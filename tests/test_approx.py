@@ -3,32 +3,39 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickerpulse.functions import extract_hashtags, lower_tags, normalize_lang, parse_timestamp
 from tickerpulse.plans import queries as Q
 
 
-def test_distinct_authors_within_five_percent(spark, sf001):
-    raw = spark.read.parquet(f"{sf001}/raw_tweets.parquet")
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
+def test_distinct_authors_within_five_percent(spark, tables):
+    raw = spark.read.parquet(f"{tables}/raw_tweets.parquet")
     exact = dict(
         raw.select("author_id", F.to_date(parse_timestamp("created_at")).alias("day"))
         .filter(F.col("author_id").isNotNull() & F.col("day").isNotNull())
         .groupBy("day").agg(F.count_distinct("author_id")).collect()
     )
-    est = dict(Q.approx_distinct_authors_daily(spark, sf001).collect())
+    est = dict(Q.approx_distinct_authors_daily(spark, tables).collect())
     assert set(est) == set(exact)
     assert all(abs(est[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
 
 
-def test_retweet_quantile_ranks(spark, sf001):
-    current = Q.tweets_latest_version(spark, sf001).filter(F.col("retweets").isNotNull())
+def test_retweet_quantile_ranks(spark, tables):
+    current = Q.tweets_latest_version(spark, tables).filter(F.col("retweets").isNotNull())
     values = defaultdict(list)
     for lang, rt in current.select(normalize_lang("lang"), "retweets").collect():
         values[lang].append(rt)
-    got = Q.approx_retweet_quantiles(spark, sf001).collect()
+    got = Q.approx_retweet_quantiles(spark, tables).collect()
     assert {r.lang for r in got} == set(values)
     for r in got:
         xs = sorted(values[r.lang])
@@ -41,12 +48,12 @@ def test_retweet_quantile_ranks(spark, sf001):
             assert lo <= target + 0.01 * n and hi >= target - 0.01 * n, (r.lang, q, v)
 
 
-def test_top_hashtags_bounds(spark, sf001):
-    current = Q.tweets_latest_version(spark, sf001)
+def test_top_hashtags_bounds(spark, tables):
+    current = Q.tweets_latest_version(spark, tables)
     n = current.count()
     tags = current.select(F.explode(lower_tags(extract_hashtags("text")))).collect()
     true = Counter(t[0] for t in tags)
-    got = dict(Q.approx_top_hashtags(spark, sf001).collect())
+    got = dict(Q.approx_top_hashtags(spark, tables).collect())
     assert len(got) == min(20, len(true))
     for tag, est in got.items():
         assert abs(est - true[tag]) <= 0.001 * n
@@ -55,26 +62,26 @@ def test_top_hashtags_bounds(spark, sf001):
     assert must <= set(got)
 
 
-def test_sample_size_per_language(spark, sf001):
-    current = Q.tweets_latest_version(spark, sf001).select("id", normalize_lang("lang").alias("lang"))
+def test_sample_size_per_language(spark, tables):
+    current = Q.tweets_latest_version(spark, tables).select("id", normalize_lang("lang").alias("lang"))
     sizes = dict(current.groupBy("lang").count().collect())
-    sample = Q.sample_tweets_by_lang(spark, sf001).collect()
+    sample = Q.sample_tweets_by_lang(spark, tables).collect()
     ids = [r.id for r in sample]
     assert len(ids) == len(set(ids))
     kept = Counter(r.lang for r in sample)
     for lang, n in sizes.items():
         assert abs(kept.get(lang, 0) - 0.01 * n) <= 4 * math.sqrt(0.01 * 0.99 * n) + 1
-    again = sorted(r.id for r in Q.sample_tweets_by_lang(spark, sf001).collect())
+    again = sorted(r.id for r in Q.sample_tweets_by_lang(spark, tables).collect())
     assert again == sorted(ids)
 
 
-def test_weekly_distinct_authors_within_five_percent(spark, sf001):
-    raw = spark.read.parquet(f"{sf001}/raw_tweets.parquet")
+def test_weekly_distinct_authors_within_five_percent(spark, tables):
+    raw = spark.read.parquet(f"{tables}/raw_tweets.parquet")
     week = F.date_trunc("week", parse_timestamp("created_at")).cast("date")
     exact = dict(
         raw.filter(F.col("author_id").isNotNull()).select("author_id", week.alias("w")).filter(F.col("w").isNotNull())
         .groupBy("w").agg(F.count_distinct("author_id")).collect()
     )
-    est = dict(Q.weekly_distinct_authors(spark, sf001).collect())
+    est = dict(Q.weekly_distinct_authors(spark, tables).collect())
     assert set(est) == set(exact)
     assert all(abs(est[w] - exact[w]) <= 0.05 * exact[w] for w in exact)
