@@ -4,9 +4,10 @@ Each micro-batch is reduced to one candidate per key first (a hash
 aggregation inside the batch), then merged with the stored table: the
 stored row and the candidate compete under the same rule as the batch
 "latest version" operators, so a file that lands days late can never
-overwrite a newer fetch.  Fetch counts add the (key, file name) pairs not
-seen before, kept in an append-only pair log, so a file that lands twice
-is counted once.
+overwrite a newer fetch.  A file that lands a second time repeats its
+records exactly, so rows of file names already merged are skipped; the
+append-only log of merged file names holds one row per file, not per
+record, and fetch counts add the distinct (key, file) pairs of new files.
 
 The merge writes a complete new version per micro-batch
 (:class:`~tickerpulse.streaming.tables.VersionedTable`); on a table format
@@ -29,7 +30,7 @@ from tickerpulse.streaming.tables import BatchLog, VersionedTable, fetch_order,
 
 def merge_latest(
     table: VersionedTable,
-    pairs: BatchLog,
+    files: BatchLog,
     batch: DataFrame,
     batch_id: int,
     keys: Sequence[str],
@@ -40,18 +41,18 @@ def merge_latest(
 
     ``batch`` holds ``keys``, ``values`` (including ``fetched_at``), ``tie``
     and ``file_name``.  The stored row is replaced only by a newer fetch, or
-    an equal one with a smaller ``tie``; ``n_fetches`` grows by the distinct
-    file names not seen before for the key.
+    an equal one with a smaller ``tie``; ``n_fetches`` grows by one for each
+    file not merged before that carries the key.
     """
-    seen_pairs = batch.select(*keys, "file_name").distinct()
-    earlier = pairs.read(before=batch_id)
-    new_pairs = seen_pairs if earlier is None else seen_pairs.join(earlier, [*keys, "file_name"], "left_anti")
-    pairs.write(new_pairs, batch_id)
-    added = pairs.read_batch(batch_id).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_fetches"))
-    best = batch.groupBy(*keys).agg(F.min_by(F.struct(*values, tie), fetch_order("fetched_at", tie)).alias("r"))
-    cand = best.join(added, keys, "left").select(
-        *keys, *[F.col(f"r.{v}").alias(v) for v in values], F.col(f"r.{tie}").alias(tie),
-        F.coalesce("n_fetches", F.lit(0)).alias("n_fetches"),
+    names = batch.select("file_name").distinct()
+    earlier = files.read(before=batch_id)
+    new_names = names if earlier is None else names.join(earlier, "file_name", "left_anti")
+    files.write(new_names, batch_id)
+    fresh = batch.join(F.broadcast(files.read_batch(batch_id)), "file_name", "left_semi")
+    added = fresh.select(*keys, "file_name").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("n_fetches"))
+    best = fresh.groupBy(*keys).agg(F.min_by(F.struct(*values, tie), fetch_order("fetched_at", tie)).alias("r"))
+    cand = best.join(added, keys).select(
+        *keys, *[F.col(f"r.{v}").alias(v) for v in values], F.col(f"r.{tie}").alias(tie), "n_fetches"
     )
     old = table.read(before=batch_id)
     both = cand if old is None else old.select(*cand.columns).unionByName(cand)
@@ -76,14 +77,14 @@ def _merge_stream(
     checkpoint: str,
     extra: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
-    t, pairs = VersionedTable(spark, f"{table}/current"), BatchLog(spark, f"{table}/pairs")
+    t, files = VersionedTable(spark, f"{table}/current"), BatchLog(spark, f"{table}/files")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds several writes; keep it rather than re-read its files.
         batch.persist()
         if extra is not None:
             extra(batch, batch_id)
-        merge_latest(t, pairs, typed(batch), batch_id, keys, values, tie)
+        merge_latest(t, files, typed(batch), batch_id, keys, values, tie)
         batch.unpersist()
 
     return run_available(source.writeStream.foreachBatch(write), checkpoint)
