@@ -137,5 +137,5 @@ def test_dedup_emits_each_id_once(spark, tmp_path):
     M.dedup_first_seen(spark, M.source_stream(spark, src, schema), cols, out, ckpt)
     add([_row(1, "c_20240601_000000.json", 3) + (t0 + dt.timedelta(hours=1),)])
     M.dedup_first_seen(spark, M.source_stream(spark, src, schema), cols, out, ckpt)
-    got = M.BatchLog(spark, out).read().collect()
-    assert [(r.id, r.file_name) for r in got] == [("1", "a_20240601_000000.json")]
+    got = spark.read.parquet(out).collect()
+    assert [(r.id, r.file_name, r.public_metrics.retweet_count) for r in got] == [("1", "a_20240601_000000.json", 2)]
