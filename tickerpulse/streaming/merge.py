@@ -241,6 +241,7 @@ def dedup_first_seen(
         "append",
         GroupStateTimeout.NoTimeout,
     )
+
     def rebuild(c: str):
         if c not in structs:
             return F.col(c)
