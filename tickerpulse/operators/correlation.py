@@ -133,3 +133,40 @@ def return_correlation_matrix(returns: DataFrame, min_days: int = 30, block_size
         F.greatest("b", "other").alias("pair_hi"),
     )
     return fanned.groupBy("pair_lo", "pair_hi").applyInPandas(_block_pairs(min_days), _PAIR_SCHEMA)
+
+
+def symbol_sentiment_correlation(
+    returns: DataFrame,
+    symbol_daily: DataFrame,
+    calendar: DataFrame,
+    lags: tuple[int, ...] = (0, 1, 2, 3),
+    min_pairs: int = 3,
+) -> DataFrame:
+    """Correlation of each symbol's return with the sentiment of tweets naming that symbol.
+
+    ``symbol_daily`` holds (symbol, trading_date, mean_sentiment), the mean
+    sentiment of tweets whose cashtags name the symbol; lag k pairs the
+    return on date t with that sentiment k trading days earlier.
+    """
+    pos = calendar_positions(calendar)
+    s = (
+        symbol_daily.filter(F.col("mean_sentiment").isNotNull())
+        .join(pos, symbol_daily.trading_date == pos.date)
+        .select("symbol", F.col("pos").alias("s_pos"), F.col("mean_sentiment").alias("s"))
+    )
+    r = returns.filter(F.col("daily_return").isNotNull()).join(pos, "date")
+    lagged = r.select(
+        "symbol", "daily_return", F.explode(F.array(*[F.lit(k) for k in lags])).alias("lag"), "pos"
+    ).withColumn("s_pos", F.col("pos") - F.col("lag"))
+    stats = lagged.join(s, ["symbol", "s_pos"]).groupBy("symbol", "lag").agg(
+        F.count(F.lit(1)).alias("n"), pearson("daily_return", "s").alias("c")
+    )
+    base = returns.select("symbol").distinct().select(
+        "symbol", F.explode(F.array(*[F.lit(k) for k in lags])).alias("lag")
+    )
+    return base.join(stats, ["symbol", "lag"], "left").select(
+        "symbol",
+        F.col("lag").cast("int").alias("lag"),
+        F.coalesce("n", F.lit(0)).alias("n"),
+        F.when(F.col("n") >= min_pairs, F.col("c")).alias("correlation"),
+    )

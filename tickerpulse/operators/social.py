@@ -164,3 +164,14 @@ def symbol_sentiment_daily(current_tweets: DataFrame, tweet_scores: DataFrame, c
         F.count("sentiment").alias("scored"),
         F.avg("sentiment").alias("mean_sentiment"),
     )
+
+
+def post_cashtag_mentions_daily(current_posts: DataFrame) -> DataFrame:
+    """Forum posts and distinct authors mentioning each cashtag per UTC day (title and body)."""
+    text = F.concat(F.coalesce("title", F.lit("")), F.lit(" "), F.coalesce("selftext", F.lit("")))
+    mentions = current_posts.filter(F.col("created_ts").isNotNull()).select(
+        F.to_date("created_ts").alias("day"), "author", F.explode(cashtags(text)).alias("symbol")
+    )
+    return mentions.groupBy("day", "symbol").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_distinct("author").alias("authors")
+    )

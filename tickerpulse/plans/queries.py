@@ -474,3 +474,17 @@ def symbol_sentiment_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tweets, authors and mean sentiment per cashtag symbol and trading day."""
     tweets, scores = _scores(spark, base_dir)
     return SO.symbol_sentiment_daily(tweets.filter(F.col("created_ts").isNotNull()), scores, _spy_calendar(spark, base_dir))
+
+
+def post_cashtag_mentions_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forum posts mentioning each cashtag per day, with distinct authors."""
+    return SO.post_cashtag_mentions_daily(posts_latest_version(spark, base_dir))
+
+
+def symbol_sentiment_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of each symbol's return with the sentiment of tweets naming its cashtag, 0 to 3 days earlier."""
+    tweets, scores = _scores(spark, base_dir)
+    bars = _materialized_bars(spark, base_dir)
+    calendar = TS.trading_calendar(bars)
+    per_symbol = SO.symbol_sentiment_daily(tweets.filter(F.col("created_ts").isNotNull()), scores, calendar)
+    return CO.symbol_sentiment_correlation(TS.daily_returns(bars), per_symbol, calendar)
