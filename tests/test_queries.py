@@ -26,7 +26,7 @@ BATCH_QUERIES = [
     "hashtag_sentiment", "lexicon_coverage", "sentiment_ewma", "label_consensus", "align_posts_to_trading_day",
     "market_sentiment_correlation", "return_correlation_matrix", "tweet_search_fetch", "hot_posts_fetch",
     "archive_raw_by_month", "hashtag_communities", "compact_series", "symbol_sentiment_daily",
-    "post_cashtag_mentions_daily", "symbol_sentiment_correlation",
+    "post_cashtag_mentions_daily", "symbol_sentiment_correlation", "bar_revision_impact",
 ]
 
 _CONNECTIONS: dict = {}

@@ -220,3 +220,32 @@ def bar_revision_history(bars: DataFrame) -> DataFrame:
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
+
+
+def bar_revision_impact(history: DataFrame) -> DataFrame:
+    """Per symbol: how many daily bars later fetches revised, and by how much.
+
+    ``history`` is :func:`bar_revision_history`.  A date is revised when it
+    has more than one version; the change compares its first and current
+    versions (relative change of close and of volume, null when the first
+    value is null or 0).  Shares and means are over the revised dates.
+    """
+    first = F.struct("close", "volume")
+    per_date = history.groupBy("symbol", "date").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min_by(first, "valid_from").alias("f"),
+        F.max_by(first, "valid_from").alias("l"),
+    )
+
+    def change(c: str):
+        base = F.col(f"f.{c}").cast("double")
+        return F.when(base != 0, F.abs(F.col(f"l.{c}").cast("double") / base - 1))
+
+    revised = F.col("versions") > 1
+    return per_date.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("dates"),
+        F.count_if(revised).alias("revised_dates"),
+        (F.count_if(revised) / F.count(F.lit(1))).alias("revision_share"),
+        F.avg(F.when(revised, change("close"))).alias("mean_close_change"),
+        F.avg(F.when(revised, change("volume"))).alias("mean_volume_change"),
+    )

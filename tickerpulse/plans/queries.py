@@ -488,3 +488,8 @@ def symbol_sentiment_correlation(spark: SparkSession, base_dir: str) -> DataFram
     calendar = TS.trading_calendar(bars)
     per_symbol = SO.symbol_sentiment_daily(tweets.filter(F.col("created_ts").isNotNull()), scores, calendar)
     return CO.symbol_sentiment_correlation(TS.daily_returns(bars), per_symbol, calendar)
+
+
+def bar_revision_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often and how much later fetches revise each symbol's daily bars."""
+    return V.bar_revision_impact(bar_revision_history(spark, base_dir))
