@@ -79,8 +79,9 @@ def test_json_snapshot_round_trip_keeps_nulls(spark, tmp_path):
     write_json_snapshot(df.withColumn("snapshot", snapshot_name("investing_posts", "as_of")).drop("as_of"), root)
     folders = sorted(os.listdir(root))
     assert "snapshot=investing_posts_20240101_080000.json" in folders
-    part = [f for f in os.listdir(os.path.join(root, folders[-1])) if f.endswith(".json")][0]
-    text = open(os.path.join(root, folders[-1], part), encoding="utf-8").read()
-    assert '"score":null' in text
+    folder = os.path.join(root, "snapshot=investing_posts_20240101_080000.json")
+    parts = [f for f in os.listdir(folder) if f.endswith(".json")]
+    text = "".join(open(os.path.join(folder, f), encoding="utf-8").read() for f in parts)
+    assert '{"id":"a","score":null}' in text
     back = spark.read.schema("id string, score bigint").json(root).orderBy("id").collect()
     assert [tuple(r)[:2] for r in back] == [("a", None), ("b", 3)]
