@@ -42,6 +42,26 @@ def test_components_match_union_find(spark):
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 2), "e": ("d", 2), "f": ("f", 1)}
 
 
+def test_long_chain_is_one_component(spark, monkeypatch):
+    rounds = []
+    star = G._star_round
+    monkeypatch.setattr(G, "_star_round", lambda links: rounds.append(1) or star(links))
+    n = 2000
+    # Node names in a shuffled order, so that neighbours on the chain are far apart in rank.
+    names = np.random.default_rng(5).permutation(n).tolist()
+    edges = spark.createDataFrame(list(zip(names, names[1:])), "src long, dst long")
+    got = G.component_labels(edges).collect()
+    assert len(got) == n and {r.component for r in got} == {0}
+    assert len(rounds) <= 14
+
+
+def test_components_of_no_links(spark):
+    nodes = spark.createDataFrame([("a",), ("b",)], "node string")
+    edges = spark.createDataFrame([("a", "a"), (None, "b")], "src string, dst string")
+    got = {r.node: (r.component, r.size) for r in G.connected_components(nodes, edges).collect()}
+    assert got == {"a": ("a", 1), "b": ("b", 1)}
+
+
 def test_block_correlation_matches_pairwise(spark):
     rng = np.random.default_rng(3)
     dates = pd.date_range("2024-01-01", periods=60).date

@@ -14,34 +14,65 @@ from pyspark.sql import functions as F
 from tickerpulse.session import materialize
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, check_every: int = 4, max_rounds: int = 1000) -> DataFrame:
+def _star_round(links: DataFrame) -> DataFrame:
+    """One large-star and one small-star pass over links (node, low) with low < node.
+
+    The large-star pass hangs every greater neighbour of a node on the least
+    node of its neighbourhood; the small-star pass then joins the lesser
+    neighbours of a node under their least one.  Both keep components as
+    they are and roughly halve the depth of every chain.
+    """
+    both = links.unionByName(links.select(F.col("low").alias("node"), F.col("node").alias("low")))
+    least = both.groupBy("node").agg(F.min("low").alias("least"))
+    least = least.select("node", F.least("node", "least").alias("least"))
+    wide = both.filter(F.col("low") > F.col("node")).join(least, "node").select(
+        F.col("low").alias("node"), F.col("least").alias("low")
+    ).distinct()
+    least = wide.groupBy("node").agg(F.min("low").alias("least"))
+    hung = wide.join(least, "node").filter(F.col("low") != F.col("least")).select(
+        F.col("low").alias("node"), F.col("least").alias("low")
+    )
+    return hung.unionByName(least.select("node", F.col("least").alias("low"))).distinct()
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``edges`` (src, dst), taken as undirected.
+
+    ``component`` is the least node of the connected component.  Alternating
+    star passes shrink every component to a star around its least node; the
+    number of rounds grows with the logarithm of the longest path, not with
+    its length, and the loop ends only when a round changes nothing.  Links
+    with a null end and links of a node to itself connect nothing.
+    """
+    low, high = F.least("src", "dst"), F.greatest("src", "dst")
+    ends = edges.filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    links = materialize(
+        ends.filter(F.col("src") != F.col("dst")).select(high.alias("node"), low.alias("low")).distinct(), "components"
+    )
+    mark = (F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "low")))
+    state = links.agg(*mark).first()
+    while state[0]:
+        links = materialize(_star_round(links), "components")
+        before, state = state, links.agg(*mark).first()
+        if state == before:
+            break
+    return links.select("node", F.col("low").alias("component")).unionByName(
+        links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+    )
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component, size): component is the least node of its connected component.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` and is
-    taken as undirected.  Each round, every node takes the least label among
-    itself and its neighbours; labels only decrease, so the loop stops when
-    a round changes nothing.
+    taken as undirected.  Nodes without a link are components of their own.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = materialize(both.filter(F.col("src") != F.col("dst")).distinct(), "components_edges")
-    labels = materialize(nodes.select("node").distinct().select("node", F.col("node").alias("label")), "components")
-    rounds = 0
-    while rounds < max_rounds:
-        prev = labels
-        for _ in range(check_every):
-            nbr = both.join(labels, both.src == labels.node).groupBy("dst").agg(F.min("label").alias("nbr"))
-            labels = labels.join(nbr, labels.node == nbr.dst, "left").select(
-                "node", F.least("label", F.coalesce("nbr", "label")).alias("label")
-            )
-            rounds += 1
-        labels = materialize(labels, "components")
-        changed = labels.join(prev.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+    labels = nodes.select("node").distinct().join(component_labels(edges), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
+    labels = materialize(labels, "components")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("node", "component", "size")
 
 
 def hashtag_communities(current_tweets_tags: DataFrame, cooccurrence: DataFrame, min_tweets: int = 5) -> DataFrame:
