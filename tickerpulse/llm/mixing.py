@@ -18,7 +18,7 @@ from tickerpulse.session import materialize
 
 MAX_EPOCHS = 2.0
 #: Documents whose extra repetition is decided in one task.
-GROUP_DOCUMENTS = 20_000
+GROUP_DOCUMENTS = 1_000
 
 
 def word_count(text: Column) -> Column:

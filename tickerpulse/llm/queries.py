@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.llm import (
+    class_ngrams,
     decontamination,
     language_spans,
     line_windows,
     mixing,
+    page_templates,
     quality_ranking,
     repeated_passages,
     simhash,
@@ -31,6 +33,22 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans")
 
 
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = page_templates.main_text(load_table(spark, sf_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of every document under the class model, learned from six sevenths of the documents."""
+    docs = load_table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_fold(7) == 2, F.lit(False))
+    scored = class_ngrams.score_texts(docs, ~held_out)
+    return scored.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages that an earlier document has too, by document and character position."""
     return repeated_passages.repeated_spans(load_table(spark, sf_dir, "documents")).drop("version")
