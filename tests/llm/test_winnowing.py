@@ -32,7 +32,7 @@ def plain(text: str | None, gram: int, window: int) -> list[int]:
 
 def test_marks_match_the_definition(spark):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "id int, text string")
-    got = {r.id: r.m for r in rows.select("id", W.fingerprint(F.col("text")).alias("m")).collect()}
+    got = {r.id: r.m for r in W.fingerprints(rows.withColumnRenamed("text", "m"), ["m"]).collect()}
     for i, text in enumerate(TEXTS):
         assert got[i].positions == plain(text, W.GRAM, W.WINDOW)
         assert len(got[i].digest) == 16 * len(got[i].hashes)
@@ -52,5 +52,5 @@ def test_common_run_gives_a_common_mark():
 
 def test_likeness(spark):
     rows = spark.createDataFrame([("", None), ("some text that is long enough", "some text that is long enough"), ("some text", "")], "a string, b string")
-    got = [r[0] for r in rows.select(W.likeness(W.fingerprint(F.col("a")), W.fingerprint(F.col("b")))).collect()]
+    got = [r[0] for r in W.fingerprints(rows, ["a", "b"]).select(W.likeness(F.col("a"), F.col("b"))).collect()]
     assert got == [1.0, 1.0, 0.0]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.arrays import BYTE_VALUE, IS_SPACE, MULTIPLIER, list_array, lower_ascii, ranges, scramble, text_slices
@@ -23,6 +23,10 @@ WINDOW = 24
 MARKS = "struct<hashes: array<bigint>, positions: array<int>, digest: string>"
 
 
+#: Rows that are marked and handed on together.
+_ROWS = 256
+
+
 def _gram_hashes(values: np.ndarray, gram: int) -> np.ndarray:
     """A polynomial hash of every run of ``gram`` values."""
     out = values[: len(values) - gram + 1].copy()
@@ -75,25 +79,32 @@ def winnow(data: np.ndarray, offsets: np.ndarray, gram: int = GRAM, window: int
     return hashes[kept].view(np.int64), position.astype(np.int32), np.bincount(text, minlength=len(sizes))
 
 
-def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
-    """struct<hashes, positions, digest> of the winnowed marks of a text; null and blank texts have none.
+def _marks(texts: pa.Array, gram: int, window: int) -> pa.StructArray:
+    found = [winnow(data, offsets, gram, window) for _, data, offsets in text_slices(texts)]
+    hashes, positions, counts = (np.concatenate(x) for x in zip(*found))
+    digits, ends = hashes.astype(">i8").tobytes().hex(), 16 * np.cumsum(counts)
+    digests = [digits[e - 16 * n : e] for e, n in zip(ends.tolist(), counts.tolist())]
+    columns = [list_array(hashes, counts), list_array(positions, counts), pa.array(digests, pa.string())]
+    return pa.StructArray.from_arrays(columns, ["hashes", "positions", "digest"])
+
 
-    The whole text is read whatever its length.  Equal texts have equal
-    marks.
+def fingerprints(docs: DataFrame, texts: list[str], gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+    """``docs`` with every column of ``texts`` replaced by its marks: struct<hashes, positions, digest>.
+
+    Null and blank texts have no marks.  The whole text is read whatever its
+    length, and equal texts have equal marks.  Rows go on in small batches,
+    so memory depends on the size of single texts only.
     """
 
-    @F.arrow_udf(MARKS)
-    def marks(texts: pa.Array) -> pa.Array:
-        found = [winnow(data, offsets, gram, window) for _, data, offsets in text_slices(texts)]
-        hashes = np.concatenate([np.zeros(0, np.int64), *(f[0] for f in found)])
-        positions = np.concatenate([np.zeros(0, np.int32), *(f[1] for f in found)])
-        counts = np.concatenate([np.zeros(0, np.int64), *(f[2] for f in found)])
-        digits, ends = hashes.astype(">i8").tobytes().hex(), 16 * np.cumsum(counts)
-        digests = [digits[e - 16 * n : e] for e, n in zip(ends.tolist(), counts.tolist())]
-        columns = [list_array(hashes, counts), list_array(positions, counts), pa.array(digests, pa.string())]
-        return pa.StructArray.from_arrays(columns, ["hashes", "positions", "digest"])
-
-    return marks(text)
+    def mark(batches):
+        for batch in batches:
+            for first in range(0, len(batch), _ROWS):
+                part = batch.slice(first, _ROWS)
+                columns = [_marks(part.column(c), gram, window) if c in texts else part.column(c) for c in part.schema.names]
+                yield pa.record_batch(columns, part.schema.names)
+
+    kinds = ", ".join(f"`{name}` {MARKS if name in texts else kind}" for name, kind in docs.dtypes)
+    return docs.mapInArrow(mark, kinds)
 
 
 def likeness(left: Column, right: Column) -> Column:
