@@ -88,13 +88,15 @@ def repeated_spans(
     place = F.struct("id", "version", "unit")
     first = found.groupBy("hash").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
     first = first.filter(~F.col("kept").eqNullSafe(F.col("last"))).drop("last")
-    later = found.join(first, "hash").filter(~place.eqNullSafe(F.col("kept"))).drop("hash")
-    # Repeated rows bring the same unit more than once.
-    later = later.groupBy("id", "version", "unit").agg(*(F.first(c).alias(c) for c in ("start", "end", "words", "kept")))
+    later = found.join(first, "hash").filter(~place.eqNullSafe(F.col("kept"))).select(
+        "id", "version", "unit", "start", "end", "words", F.col("kept.id").alias("kept")
+    )
+    # All units of a text meet in one task, for the two steps that follow.  Repeated rows bring units more than once.
+    later = later.repartition("id", "version").distinct()
     run = F.col("unit") - F.row_number().over(Window.partitionBy("id", "version").orderBy("unit"))
     runs = later.withColumn("run", run).groupBy("id", "version", "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-        F.max_by("kept.id", F.struct("words", "kept")).alias("first"),
+        F.max_by("kept", F.struct("words", "kept")).alias("first"),
     )
     return runs.filter(F.col("words") >= min_words).select(
         F.col("id").alias(id_column), "version", "start", "end", "words", F.col("first").alias(f"first_{id_column}")
