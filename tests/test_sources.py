@@ -18,6 +18,7 @@ from tickerpulse.sources import (
     read_tweet_batches,
     scan_collection,
     scan_landing_files,
+    read_json_snapshots,
     write_json_snapshot,
 )
 
@@ -80,8 +81,17 @@ def test_json_snapshot_round_trip_keeps_nulls(spark, tmp_path):
     folders = sorted(os.listdir(root))
     assert "snapshot=investing_posts_20240101_080000.json" in folders
     folder = os.path.join(root, "snapshot=investing_posts_20240101_080000.json")
-    parts = [f for f in os.listdir(folder) if f.endswith(".json")]
+    parts = [f for f in os.listdir(folder) if f.endswith(".txt")]
     text = "".join(open(os.path.join(folder, f), encoding="utf-8").read() for f in parts)
     assert '{"id":"a","score":null}' in text
-    back = spark.read.schema("id string, score bigint").json(root).orderBy("id").collect()
-    assert [tuple(r)[:2] for r in back] == [("a", None), ("b", 3)]
+    back = read_json_snapshots(spark, root, "id string, score bigint").orderBy("id").collect()
+    assert [tuple(r) for r in back] == [("a", None), ("b", 3)]
+
+
+def test_a_fetch_without_results_leaves_an_empty_snapshot(spark, tmp_path):
+    root = str(tmp_path / "snapshots")
+    found = spark.createDataFrame([("one.json", "a")], "snapshot string, id string")
+    fetches = spark.createDataFrame([("one.json",), ("two.json",)], "snapshot string")
+    write_json_snapshot(found, root, fetches=fetches)
+    texts = {r.snapshot: r.value for r in spark.read.text(root).collect()}
+    assert texts == {"one.json": '[{"id":"a"}]', "two.json": "[]"}

@@ -23,6 +23,7 @@ ISO_Z_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]
 SPACE_OFFSET_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}$"
 
 _DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DECIMAL_PATTERN = "^\\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\s*$"
 _WHOLE_NUMBER_PATTERN = "^\\s*[+-]?[0-9]+\\s*$"
 
 
@@ -30,10 +31,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _or_fail(text: Column, value: Column, kind: str) -> Column:
+    """``value``, but an error where there is text that gave none."""
+    unreadable = F.raise_error(F.concat(F.lit(f"unreadable {kind}: "), text))
+    return F.when(text.isNotNull() & value.isNull(), unreadable).otherwise(value)
+
+
 def parse_price(c: Column | str, strict: bool = False) -> Column:
     """Price text to double; unreadable text gives null, or fails when strict."""
     c = _col(c)
-    return c.cast("double") if strict else c.try_cast("double")
+    number = F.when(c.rlike(_DECIMAL_PATTERN), c.try_cast("double"))
+    return _or_fail(c, number, "price") if strict else number
 
 
 def parse_volume(c: Column | str, strict: bool = False) -> Column:
@@ -44,10 +52,11 @@ def parse_volume(c: Column | str, strict: bool = False) -> Column:
     return F.when(c.rlike(_WHOLE_NUMBER_PATTERN), c.try_cast("long"))
 
 
-def parse_trade_date(c: Column | str) -> Column:
-    """A yyyy-MM-dd series key to a date; null when not a real calendar date."""
+def parse_trade_date(c: Column | str, strict: bool = False) -> Column:
+    """A yyyy-MM-dd series key to a date; null when not a real calendar date, or fails when strict."""
     c = _col(c)
-    return F.when(c.rlike(_DATE_PATTERN), c.try_cast("date"))
+    date = F.when(c.rlike(_DATE_PATTERN), c.try_cast("date"))
+    return _or_fail(c, date, "date") if strict else date
 
 
 def parse_timestamp(c: Column | str) -> Column:

@@ -33,9 +33,13 @@ BAR_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "volume")
 def payload_status(body: Column | str) -> Column:
     """'malformed' unless the body is one whole JSON object; then 'ok' when it
     has the daily-series key (even empty or null) and 'missing_series' if not."""
-    keys = F.json_object_keys(F.col(body) if isinstance(body, str) else body)
+    text = F.col(body) if isinstance(body, str) else body
+    keys = F.json_object_keys(text)
+    # Text after the object goes unnoticed unless the body is read as the only entry of an array.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    whole = F.coalesce(keys.isNotNull() & alone & text.rlike(r"\}\s*$"), F.lit(False))
     return (
-        F.when(keys.isNull(), F.lit(MALFORMED))
+        F.when(~whole, F.lit(MALFORMED))
         .when(F.array_contains(keys, S.TIME_SERIES), F.lit(OK))
         .otherwise(F.lit(MISSING_SERIES))
     )

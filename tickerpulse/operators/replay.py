@@ -19,6 +19,10 @@ from tickerpulse.functions import format_timestamp
 from tickerpulse.operators.tweets import cap_search_results, filter_recent, search_tweets
 
 
+#: The days that the collectors are replayed for.
+FIRST_FETCH, LAST_FETCH = dt.date(2024, 1, 1), dt.date(2024, 12, 31)
+
+
 def _fetch_days(first, last, start: dt.date, end: dt.date):
     """Days from ``first`` to ``last`` clipped to [start, end]; empty when they miss it."""
     lo, hi = F.greatest(first, F.lit(start)), F.least(last, F.lit(end))
@@ -27,8 +31,8 @@ def _fetch_days(first, last, start: dt.date, end: dt.date):
 
 def tweet_search_fetch(
     current_tweets: DataFrame,
-    start: dt.date = dt.date(2024, 1, 1),
-    end: dt.date = dt.date(2024, 12, 31),
+    start: dt.date = FIRST_FETCH,
+    end: dt.date = LAST_FETCH,
     fetch_hour: int = 8,
     days: int = 7,
     max_results: int = 50,
@@ -64,8 +68,8 @@ def tweet_search_fetch(
 def hot_posts_fetch(
     post_records: DataFrame,
     subreddit: str = "investing",
-    start: dt.date = dt.date(2024, 1, 1),
-    end: dt.date = dt.date(2024, 12, 31),
+    start: dt.date = FIRST_FETCH,
+    end: dt.date = LAST_FETCH,
     fetch_hour: int = 8,
     limit: int = 50,
     probe_days: int = 3,
@@ -92,11 +96,9 @@ def hot_posts_fetch(
         F.col("fetched_at").isNotNull()
     )
     # One record per (id, fetch stamp): the smallest file name among equal stamps.
+    # Only what ranks a post goes through the replay; titles and bodies join the winners at the end.
     per_fetch = recs.groupBy("id", "fetched_at").agg(
-        F.min_by(
-            F.struct("title", "author", "score", "comments", "created_utc", "created_ts", "url", "selftext"),
-            F.col("file_name"),
-        ).alias("r")
+        F.min_by(F.struct("score", "created_ts", "file_name"), F.col("file_name")).alias("r")
     )
     nxt = F.lead("fetched_at").over(Window.partitionBy("id").orderBy("fetched_at"))
     hour = F.expr(f"INTERVAL {fetch_hour} HOURS")
@@ -140,28 +142,26 @@ def hot_posts_fetch(
     )
     bounded = versions.join(floor, "d1", "left")
     score = F.col("r.score").cast("double")
-    max_age_hours = F.least(score / F.col("floor") - F.lit(2.0), F.lit(24.0 * 800))
-    reach = F.to_date(
-        F.col("r.created_ts") + F.make_dt_interval(hours=F.floor(max_age_hours).cast("int")) - hour
-    )
+    # The moment at which the value falls to the floor, an hour added for rounding; no later than the last day's end.
+    fades = F.unix_micros("r.created_ts") / 1e6 + (score / F.col("floor") - F.lit(1.0)) * 3600
+    last_moment = (end - dt.date(1970, 1, 1)).days * 86400.0 + 2 * 86400
+    reach = F.to_date(F.timestamp_seconds(F.least(fades, F.lit(last_moment))) - hour)
     last_useful = (
         F.when(~(F.col("floor") > 0), F.col("d2"))
         .when(score <= 0, F.date_sub("d1", 1))
         .otherwise(F.least("d2", reach))
     )
     kept = bounded.withColumn("d3", last_useful).filter(F.col("d3") >= F.col("d1"))
-    ranked = top(ranked_days(kept, F.col("d3")))
-    return ranked.select(
-        "fetch_date",
-        F.col("rank").cast("int").alias("rank"),
-        "id",
-        F.col("r.title").alias("title"),
-        F.coalesce(F.col("r.author"), F.lit("None")).alias("author"),
-        F.col("r.score").alias("score"),
-        F.col("r.comments").alias("comments"),
-        F.col("r.created_utc").alias("created_utc"),
-        F.col("r.url").alias("url"),
-        F.col("r.selftext").alias("selftext"),
+    ranked = top(ranked_days(kept, F.col("d3"))).select(
+        "fetch_date", F.col("rank").cast("int").alias("rank"), "id", F.col("r.file_name").alias("file_name")
+    )
+    texts = recs.select(
+        "id", "file_name", "title", F.coalesce("author", F.lit("None")).alias("author"),
+        "score", "comments", "created_utc", "url", "selftext",
+    )
+    # A file that arrived twice repeats its records.
+    return ranked.join(texts, ["id", "file_name"]).dropDuplicates(["fetch_date", "rank"]).select(
+        "fetch_date", "rank", "id", "title", "author", "score", "comments", "created_utc", "url", "selftext"
     )
 
 

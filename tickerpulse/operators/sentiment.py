@@ -58,11 +58,16 @@ def post_lexicon_sentiment(current_posts: DataFrame, lexicon: DataFrame) -> Data
     return _score(records, ["id", "created_ts"], F.col("text"), language_free_lexicon(lexicon), ["word"])
 
 
-def daily_sentiment_index(tweet_scores: DataFrame, post_scores: DataFrame) -> DataFrame:
-    """Mean tweet and post sentiment per UTC day, with the number scored."""
-    t = tweet_scores.filter(F.col("created_ts").isNotNull()).groupBy(F.to_date("created_ts").alias("day")).agg(
+def daily_tweet_sentiment(tweet_scores: DataFrame) -> DataFrame:
+    """Mean tweet sentiment per UTC day, with the number of tweets scored."""
+    return tweet_scores.filter(F.col("created_ts").isNotNull()).groupBy(F.to_date("created_ts").alias("day")).agg(
         F.avg("sentiment").alias("tweet_sentiment"), F.count("sentiment").alias("tweets_scored")
     )
+
+
+def daily_sentiment_index(tweet_scores: DataFrame, post_scores: DataFrame) -> DataFrame:
+    """Mean tweet and post sentiment per UTC day, with the number scored."""
+    t = daily_tweet_sentiment(tweet_scores)
     p = post_scores.filter(F.col("created_ts").isNotNull()).groupBy(F.to_date("created_ts").alias("day")).agg(
         F.avg("sentiment").alias("post_sentiment"), F.count("sentiment").alias("posts_scored")
     )

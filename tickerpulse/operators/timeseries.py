@@ -89,7 +89,7 @@ def volume_spikes(current_bars: DataFrame, n: int = 20, factor: float = 3.0) ->
     return (
         rows.withColumn(f"avg_{n}", avg)
         .filter(F.col("volume") > F.lit(factor) * F.col(f"avg_{n}"))
-        .withColumn("ratio", F.col("volume") / F.col(f"avg_{n}"))
+        .withColumn("ratio", F.try_divide("volume", F.col(f"avg_{n}")))
     )
 
 

@@ -2,9 +2,9 @@
 
 Overlapping fetches repeat bars, tweets and posts; files that arrived twice
 repeat them exactly.  The operators here pick one record per key from the
-newest fetch, in a single hash aggregation: each task pre-aggregates its
-rows before the shuffle (``min_by`` over a sortable struct), so a key
-fetched thousands of times sends one partial row per task, not thousands.
+newest fetch by aggregation: each task pre-aggregates its rows before the
+shuffle (``min_by`` over a sortable struct), so a key fetched thousands of
+times sends one partial row per task, not thousands.
 """
 
 from __future__ import annotations
@@ -33,19 +33,21 @@ def latest_per_key(
     values: Sequence[str],
     fetched_at: str = "fetched_at",
     tie: str = "file_name",
-    count_distinct: str = "file_name",
+    count_distinct: str | None = "file_name",
 ) -> DataFrame:
-    """One row per key: ``values`` from the newest fetch plus ``n_fetches``.
+    """One row per key: ``values`` from the newest fetch, and ``n_fetches`` if ``count_distinct`` is given.
 
     The newest fetch is the greatest ``fetched_at``; ties go to the smallest
-    ``tie``.  ``n_fetches`` counts distinct ``count_distinct`` values.
+    ``tie``.  ``n_fetches`` counts distinct ``count_distinct`` values; it
+    comes from an aggregate of its own, so that the shuffle it needs per
+    (key, file) carries no other column.
     """
     pick = F.min_by(F.struct(*[F.col(v) for v in values]), _newest_first_key(fetched_at, tie))
-    agg = df.groupBy(*keys).agg(
-        pick.alias("_v"),
-        F.count_distinct(F.col(count_distinct)).alias("n_fetches"),
-    )
-    return agg.select(*keys, *[F.col("_v")[v].alias(v) for v in values], "n_fetches")
+    newest = df.groupBy(*keys).agg(pick.alias("_v")).select(*keys, *[F.col("_v")[v].alias(v) for v in values])
+    if count_distinct is None:
+        return newest
+    fetches = df.groupBy(*keys).agg(F.count_distinct(F.col(count_distinct)).alias("n_fetches"))
+    return newest.join(fetches, list(keys))
 
 
 def bars_latest_version(bars: DataFrame) -> DataFrame:
@@ -95,10 +97,18 @@ def tweet_versions(raw_tweets: DataFrame) -> DataFrame:
     )
 
 
-def tweets_latest_version(raw_tweets: DataFrame) -> DataFrame:
-    """One current record per tweet id, from the file with the newest fetch stamp."""
-    values = ["text", "author_id", "created_ts", "retweets", "likes", "lang", "is_retweet", "fetched_at"]
-    return latest_per_key(tweet_versions(raw_tweets), ["id"], values).select(*TWEET_VERSION_COLUMNS)
+def _latest_by_id(versions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    values = [c for c in columns if c not in ("id", "n_fetches")]
+    count = "file_name" if "n_fetches" in columns else None
+    return latest_per_key(versions, ["id"], values, count_distinct=count).select(*columns)
+
+
+def tweets_latest_version(raw_tweets: DataFrame, columns: Sequence[str] = TWEET_VERSION_COLUMNS) -> DataFrame:
+    """One current record per tweet id, from the file with the newest fetch stamp.
+
+    Only the raw columns behind ``columns`` are read and shuffled.
+    """
+    return _latest_by_id(tweet_versions(raw_tweets), columns)
 
 
 POST_VERSION_COLUMNS = (
@@ -135,10 +145,12 @@ def post_versions(raw_posts: DataFrame) -> DataFrame:
     )
 
 
-def posts_latest_version(raw_posts: DataFrame) -> DataFrame:
-    """One current record per post id, from the listing with the newest fetch stamp."""
-    values = ["title", "author", "score", "comments", "created_ts", "url", "selftext", "subreddit", "fetched_at"]
-    return latest_per_key(post_versions(raw_posts), ["id"], values).select(*POST_VERSION_COLUMNS)
+def posts_latest_version(raw_posts: DataFrame, columns: Sequence[str] = POST_VERSION_COLUMNS) -> DataFrame:
+    """One current record per post id, from the listing with the newest fetch stamp.
+
+    Only the raw columns behind ``columns`` are read and shuffled.
+    """
+    return _latest_by_id(post_versions(raw_posts), columns)
 
 
 def first_and_last_fetch(

@@ -33,7 +33,7 @@ from tickerpulse.plans import jobs
 from tickerpulse.session import materialize, scratch_dir, use_utc, warehouse_dir
 from tickerpulse.sources import archive as AR
 from tickerpulse.sources import load_table
-from tickerpulse.sources.collections import write_json_snapshot
+from tickerpulse.sources.collections import read_json_snapshots, write_json_snapshot
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -209,17 +209,27 @@ def late_tweets_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.late_tweets_report(_table(spark, base_dir, "raw_tweets"))
 
 
+def _tweets(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Current tweets with their id and the named columns only."""
+    return V.tweets_latest_version(_table(spark, base_dir, "raw_tweets"), ["id", *columns])
+
+
+def _posts(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Current posts with their id and the named columns only."""
+    return V.posts_latest_version(_table(spark, base_dir, "raw_posts"), ["id", *columns])
+
+
 # --- social analytics -----------------------------------------------------------
 
 
 def daily_social_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Items and interactions per platform and day."""
-    return SO.daily_social_activity(tweets_latest_version(spark, base_dir), posts_latest_version(spark, base_dir))
+    return SO.daily_social_activity(_tweets(spark, base_dir, "created_ts", "retweets", "likes"), _posts(spark, base_dir, "created_ts", "score", "comments"))
 
 
 def top_hashtags_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most used hashtags per day."""
-    return SO.top_hashtags_daily(tweets_latest_version(spark, base_dir))
+    return SO.top_hashtags_daily(_tweets(spark, base_dir, "text", "created_ts"))
 
 
 def hashtag_index(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -229,27 +239,27 @@ def hashtag_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cashtag_mentions_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily cashtag mentions with distinct authors."""
-    return SO.cashtag_mentions_daily(tweets_latest_version(spark, base_dir))
+    return SO.cashtag_mentions_daily(_tweets(spark, base_dir, "text", "created_ts", "author_id"))
 
 
 def top_authors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 100 most prolific tweet authors."""
-    return SO.top_authors(tweets_latest_version(spark, base_dir))
+    return SO.top_authors(_tweets(spark, base_dir, "author_id", "retweets", "likes"))
 
 
 def subreddit_engagement_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts, score and comments per forum and day."""
-    return SO.subreddit_engagement_daily(posts_latest_version(spark, base_dir))
+    return SO.subreddit_engagement_daily(_posts(spark, base_dir, "created_ts", "subreddit", "score", "comments"))
 
 
 def new_authors_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active and first-time tweet authors per day."""
-    return SO.new_authors_daily(tweets_latest_version(spark, base_dir))
+    return SO.new_authors_daily(_tweets(spark, base_dir, "created_ts", "author_id"))
 
 
 def hashtag_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tweets per pair of hashtags used together."""
-    return SO.hashtag_cooccurrence(tweets_latest_version(spark, base_dir))
+    return SO.hashtag_cooccurrence(_tweets(spark, base_dir, "text"))
 
 
 # --- sentiment ------------------------------------------------------------------
@@ -257,18 +267,18 @@ def hashtag_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tweet_lexicon_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lexicon sentiment per current tweet."""
-    scores = SE.tweet_lexicon_sentiment(tweets_latest_version(spark, base_dir), _table(spark, base_dir, "sentiment_lexicon"))
+    scores = SE.tweet_lexicon_sentiment(_tweets(spark, base_dir, "text", "lang", "created_ts"), _table(spark, base_dir, "sentiment_lexicon"))
     return scores.select("id", "lang", "matched", "sentiment")
 
 
 def post_lexicon_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lexicon sentiment per current post."""
-    scores = SE.post_lexicon_sentiment(posts_latest_version(spark, base_dir), _table(spark, base_dir, "sentiment_lexicon"))
+    scores = SE.post_lexicon_sentiment(_posts(spark, base_dir, "title", "selftext", "created_ts"), _table(spark, base_dir, "sentiment_lexicon"))
     return scores.select("id", "matched", "sentiment")
 
 
 def _scores(spark: SparkSession, base_dir: str):
-    tweets = tweets_latest_version(spark, base_dir)
+    tweets = _tweets(spark, base_dir, "text", "lang", "created_ts", "author_id", "retweets", "likes", "is_retweet")
     lexicon = _table(spark, base_dir, "sentiment_lexicon")
     return tweets, SE.tweet_lexicon_sentiment(tweets, lexicon)
 
@@ -276,7 +286,7 @@ def _scores(spark: SparkSession, base_dir: str):
 def daily_sentiment_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean tweet and post sentiment per day."""
     _, tweet_scores = _scores(spark, base_dir)
-    post_scores = SE.post_lexicon_sentiment(posts_latest_version(spark, base_dir), _table(spark, base_dir, "sentiment_lexicon"))
+    post_scores = SE.post_lexicon_sentiment(_posts(spark, base_dir, "title", "selftext", "created_ts"), _table(spark, base_dir, "sentiment_lexicon"))
     return SE.daily_sentiment_index(tweet_scores, post_scores)
 
 
@@ -294,7 +304,8 @@ def lexicon_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sentiment_ewma(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exponentially weighted daily tweet sentiment."""
-    return SE.sentiment_ewma(daily_sentiment_index(spark, base_dir))
+    _, tweet_scores = _scores(spark, base_dir)
+    return SE.sentiment_ewma(SE.daily_tweet_sentiment(tweet_scores))
 
 
 def label_consensus(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -311,7 +322,7 @@ def _spy_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def align_posts_to_trading_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each current post with its exchange-local date and next trading day."""
-    posts = posts_latest_version(spark, base_dir).select("id", "created_ts")
+    posts = _posts(spark, base_dir, "created_ts").select("id", "created_ts")
     return CAL.align_to_trading_day(posts, _spy_calendar(spark, base_dir)).select(
         "id", "created_ts", "local_date", "trading_date"
     )
@@ -350,17 +361,17 @@ def approx_distinct_authors_daily(spark: SparkSession, base_dir: str) -> DataFra
 
 def approx_retweet_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate retweet quantiles per language."""
-    return AP.approx_retweet_quantiles(tweets_latest_version(spark, base_dir))
+    return AP.approx_retweet_quantiles(_tweets(spark, base_dir, "lang", "retweets"))
 
 
 def approx_top_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate 20 most frequent hashtags."""
-    return AP.approx_top_hashtags(tweets_latest_version(spark, base_dir))
+    return AP.approx_top_hashtags(_tweets(spark, base_dir, "text"))
 
 
 def sample_tweets_by_lang(spark: SparkSession, base_dir: str) -> DataFrame:
     """A 1% sample of current tweets per language."""
-    return AP.sample_by_lang(tweets_latest_version(spark, base_dir))
+    return AP.sample_by_lang(_tweets(spark, base_dir, "lang"))
 
 
 # --- collector replays and archives -----------------------------------------------------
@@ -377,15 +388,18 @@ _HOT_SCHEMA = (
 
 
 def _save_snapshots(spark: SparkSession, result: DataFrame, prefix: str, hour: int, name: str, schema: str) -> DataFrame:
+    """Save every fetch of the year, also one without results, and read the snapshots back."""
     as_of = F.to_timestamp("fetch_date") + F.expr(f"INTERVAL {hour} HOURS")
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(RP.FIRST_FETCH), F.lit(RP.LAST_FETCH))).alias("fetch_date"))
     root = scratch_dir(spark, name)
-    write_json_snapshot(result.withColumn("snapshot", snapshot_name(prefix, as_of)), root)
-    return spark.read.schema(schema).json(root).select(*[c.split()[0] for c in schema.split(", ")])
+    stamped = result.withColumn("snapshot", snapshot_name(prefix, as_of))
+    write_json_snapshot(stamped, root, fetches=days.select(snapshot_name(prefix, as_of).alias("snapshot")))
+    return read_json_snapshots(spark, root, schema)
 
 
 def tweet_search_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replay the daily '#SP500 lang:es -is:retweet' search, saving one JSON snapshot per fetch."""
-    result = RP.tweet_search_fetch(tweets_latest_version(spark, base_dir))
+    result = RP.tweet_search_fetch(_tweets(spark, base_dir, "text", "author_id", "created_ts", "retweets", "likes", "lang", "is_retweet"))
     return _save_snapshots(spark, result, "twitter_sp500", 8, "tweet_search_fetch", _SEARCH_SCHEMA)
 
 
@@ -411,13 +425,13 @@ def archive_raw_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hashtag_communities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hashtag communities: components of the pairs used together in five or more tweets."""
-    tweets = tweets_latest_version(spark, base_dir)
+    tweets = _tweets(spark, base_dir, "text")
     return G.hashtag_communities(SO.tweet_tags(tweets), SO.hashtag_cooccurrence(tweets))
 
 
 def retweet_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
     """PageRank of accounts in the who-retweets-whom graph."""
-    return G.pagerank(G.retweet_edges(tweets_latest_version(spark, base_dir)))
+    return G.pagerank(G.retweet_edges(_tweets(spark, base_dir, "text", "author_id")))
 
 
 # --- learned models ------------------------------------------------------------------
@@ -442,7 +456,7 @@ def sentiment_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 def return_direction_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predict each symbol's next-day return direction from daily social activity and sentiment."""
     tweets, tweet_scores = _scores(spark, base_dir)
-    posts = posts_latest_version(spark, base_dir)
+    posts = _posts(spark, base_dir, "title", "selftext", "created_ts", "score", "comments")
     post_scores = SE.post_lexicon_sentiment(posts, _table(spark, base_dir, "sentiment_lexicon"))
     bars = _materialized_bars(spark, base_dir)
     features = ML.direction_features(
@@ -478,7 +492,7 @@ def symbol_sentiment_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def post_cashtag_mentions_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forum posts mentioning each cashtag per day, with distinct authors."""
-    return SO.post_cashtag_mentions_daily(posts_latest_version(spark, base_dir))
+    return SO.post_cashtag_mentions_daily(_posts(spark, base_dir, "title", "selftext", "created_ts", "author"))
 
 
 def symbol_sentiment_correlation(spark: SparkSession, base_dir: str) -> DataFrame:

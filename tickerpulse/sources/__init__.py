@@ -8,6 +8,7 @@ from tickerpulse.sources.collections import (
     read_tweet_batches,
     scan_collection,
     scan_landing_files,
+    read_json_snapshots,
     write_json_snapshot,
 )
 from tickerpulse.sources.tables import load_table
@@ -21,5 +22,6 @@ __all__ = [
     "read_tweet_batches",
     "scan_collection",
     "scan_landing_files",
+    "read_json_snapshots",
     "write_json_snapshot",
 ]

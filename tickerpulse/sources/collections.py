@@ -134,16 +134,24 @@ def overwrite_collection(df: DataFrame, location: str, format: str = "parquet")
     df.write.mode("overwrite").format(format).save(location)
 
 
-def write_json_snapshot(df: DataFrame, root: str, key: str = "snapshot") -> None:
-    """Save each fetch as its own JSON snapshot, nulls kept.
+def write_json_snapshot(df: DataFrame, root: str, key: str = "snapshot", fetches: DataFrame | None = None) -> None:
+    """Save each fetch as its own JSON snapshot, an array of its records with nulls kept.
 
     ``key`` names the column holding the snapshot name (for example
     ``twitter_sp500_20240101_080000.json``); each fetch lands in its own
-    folder ``<root>/<key>=<name>/`` as JSON Lines.
+    folder ``<root>/<key>=<name>/``, its records in the order of their
+    columns.  ``fetches`` (a column ``key``) lists fetches that must have a
+    snapshot whatever they found; one without results is an empty array.  A
+    snapshot is one row here, as a collector's response is small.
     """
-    (
-        df.write.mode("append")
-        .partitionBy(key)
-        .option("ignoreNullFields", False)
-        .json(root)
-    )
+    records = F.array_sort(F.collect_list(F.struct(*[c for c in df.columns if c != key])))
+    saved = df.groupBy(key).agg(F.to_json(records, {"ignoreNullFields": "false"}).alias("value"))
+    if fetches is not None:
+        saved = fetches.select(key).distinct().join(saved, key, "left")
+    saved.select(key, F.coalesce("value", F.lit("[]")).alias("value")).write.mode("append").partitionBy(key).text(root)
+
+
+def read_json_snapshots(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The records of all snapshots under ``root``, as :func:`write_json_snapshot` saved them."""
+    arrays = spark.read.schema("value string").text(root)
+    return arrays.select(F.inline(F.from_json("value", f"array<struct<{schema}>>")))

@@ -4,10 +4,10 @@ Each micro-batch is reduced to one candidate per key first (a hash
 aggregation inside the batch), then merged with the stored table: the
 stored row and the candidate compete under the same rule as the batch
 "latest version" operators, so a file that lands days late can never
-overwrite a newer fetch.  A file that lands a second time repeats its
-records exactly, so rows of file names already merged are skipped; the
-append-only log of merged file names holds one row per file, not per
-record, and fetch counts add the distinct (key, file) pairs of new files.
+overwrite a newer fetch.  Each row keeps the hashes of the file names that
+carried its key, from which fetches are counted; so a file may come in
+several batches, land again or be replayed, and nothing is lost or counted
+twice.
 
 The merge writes a complete new version per micro-batch
 (:class:`~tickerpulse.streaming.tables.VersionedTable`); on a table format
@@ -32,7 +32,6 @@ from tickerpulse.streaming.tables import BatchLog, VersionedTable, fetch_order,
 
 def merge_latest(
     table: VersionedTable,
-    files: BatchLog,
     batch: DataFrame,
     batch_id: int,
     keys: Sequence[str],
@@ -43,29 +42,21 @@ def merge_latest(
 
     ``batch`` holds ``keys``, ``values`` (including ``fetched_at``), ``tie``
     and ``file_name``.  The stored row is replaced only by a newer fetch, or
-    an equal one with a smaller ``tie``; ``n_fetches`` grows by one for each
-    file not merged before that carries the key.
+    an equal one with a smaller ``tie``; ``n_fetches`` counts the distinct
+    files that carried the key.
     """
-    names = batch.select("file_name").distinct()
-    earlier = files.read(before=batch_id)
-    new_names = names if earlier is None else names.join(earlier, "file_name", "left_anti")
-    files.write(new_names, batch_id)
-    fresh = batch.join(F.broadcast(files.read_batch(batch_id)), "file_name", "left_semi")
-    added = fresh.select(*keys, "file_name").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("n_fetches"))
-    best = fresh.groupBy(*keys).agg(F.min_by(F.struct(*values, tie), fetch_order("fetched_at", tie)).alias("r"))
-    cand = best.join(added, keys).select(
-        *keys, *[F.col(f"r.{v}").alias(v) for v in values], F.col(f"r.{tie}").alias(tie), "n_fetches"
-    )
+    columns = [*keys, *dict.fromkeys([*values, tie]), "files"]
+    record = F.struct(*columns[len(keys) : -1])
+
+    def newest(rows: DataFrame, files) -> DataFrame:
+        best = rows.groupBy(*keys).agg(F.min_by(record, fetch_order("fetched_at", tie)).alias("r"), files.alias("files"))
+        return best.select(*keys, "r.*", "files")
+
+    fresh = newest(batch.withColumn("file", F.xxhash64("file_name")), F.collect_set("file"))
     old = table.read(before=batch_id)
-    both = cand if old is None else old.select(*cand.columns).unionByName(cand)
-    merged = both.groupBy(*keys).agg(
-        F.min_by(F.struct(*values, tie), fetch_order("fetched_at", tie)).alias("r"),
-        F.sum("n_fetches").alias("n_fetches"),
-    )
-    table.write(
-        merged.select(*keys, *[F.col(f"r.{v}").alias(v) for v in values], F.col(f"r.{tie}").alias(tie), "n_fetches"),
-        batch_id,
-    )
+    both = fresh if old is None else old.select(*columns).unionByName(fresh)
+    merged = newest(both, F.array_distinct(F.flatten(F.collect_list("files"))))
+    table.write(merged.withColumn("n_fetches", F.size("files").cast("long")), batch_id)
 
 
 def _merge_stream(
@@ -79,14 +70,14 @@ def _merge_stream(
     checkpoint: str,
     extra: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
-    t, files = VersionedTable(spark, f"{table}/current"), BatchLog(spark, f"{table}/files")
+    t = VersionedTable(spark, f"{table}/current")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds several writes; keep it rather than re-read its files.
         batch.persist()
         if extra is not None:
             extra(batch, batch_id)
-        merge_latest(t, files, typed(batch), batch_id, keys, values, tie)
+        merge_latest(t, typed(batch), batch_id, keys, values, tie)
         batch.unpersist()
 
     return run_available(source.writeStream.foreachBatch(write), checkpoint)
