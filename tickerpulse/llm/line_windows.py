@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerpulse.session import materialize
+
 LINES = 3
 
 
@@ -55,7 +57,8 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     found = windows(docs, id_column, text_column)
     place = F.struct("id", "version", "first", "last")
     first = found.groupBy("hash", "check").agg(F.min(place).alias("kept"), F.max(place).alias("other"))
-    first = first.filter(~F.col("kept").eqNullSafe(F.col("other"))).drop("other")
+    # Written out, so that Spark can split the join where one passage has a large part of all windows.
+    first = materialize(first.filter(~F.col("kept").eqNullSafe(F.col("other"))).drop("other"), "first_windows")
     later = found.join(first, ["hash", "check"]).filter(~place.eqNullSafe(F.col("kept")))
     same = F.col("id").eqNullSafe(F.col("kept.id")) & (F.col("version") == F.col("kept.version"))
     start = F.when(same, F.greatest("first", F.col("kept.last") + 1)).otherwise(F.col("first"))

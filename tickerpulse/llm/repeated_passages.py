@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.arrays import IS_SPACE, lower_ascii, run_hashes, text_slices, word_bounds
+from tickerpulse.session import materialize
 
 MIN_WORDS = 25
 
@@ -87,7 +88,8 @@ def repeated_spans(
     found = units(docs, id_column, text_column)
     place = F.struct("id", "version", "unit")
     first = found.groupBy("hash").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
-    first = first.filter(~F.col("kept").eqNullSafe(F.col("last"))).drop("last")
+    # Written out, so that Spark can split the join where one clause has a large part of all units.
+    first = materialize(first.filter(~F.col("kept").eqNullSafe(F.col("last"))).drop("last"), "first_units")
     later = found.join(first, "hash").filter(~place.eqNullSafe(F.col("kept"))).select(
         "id", "version", "unit", "start", "end", "words", F.col("kept.id").alias("kept")
     )
