@@ -88,6 +88,13 @@ def test_volume_after_days_without_trade(spark):
     assert [(r.volume, r.ratio) for r in got] == [(7, None)]
 
 
+def test_results_of_two_inputs_stay_readable(spark, data_root):
+    first = queries.tweets_job(spark, f"{data_root}/sf0.001")
+    rows = first.count()
+    second = queries.tweets_job(spark, f"{data_root}/sf0.01")
+    assert first.count() == rows < second.count()
+
+
 @pytest.mark.parametrize("name, unread", [
     ("sample_tweets_by_lang", "text"), ("top_authors", "text"), ("subreddit_engagement_daily", "selftext"), ("sentiment_ewma", "selftext"),
 ])

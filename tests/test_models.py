@@ -12,7 +12,7 @@ from tickerpulse.session import warehouse_dir
 
 def test_sentiment_classifier_beats_majority(spark, sf001):
     preds = Q.sentiment_classifier(spark, sf001)
-    meta = json.loads(spark.read.text(warehouse_dir(spark, "models/sentiment_classifier") + "/metadata").first()[0])
+    meta = json.loads(spark.read.text(warehouse_dir(spark, "models/sentiment_classifier", sf001) + "/metadata").first()[0])
     assert meta["holdout_accuracy"] >= 0.55
     assert meta["holdout_accuracy"] > meta["majority_share"]
     assert "trained_at" in meta

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions import extract_hashtags, lower_tags, nfc, normalize_lang, word_tokens
-from tickerpulse.operators.joins import broadcast_if_small
 
 LABELS = ("positive", "negative", "neutral")
 
@@ -33,8 +32,7 @@ def language_free_lexicon(lexicon: DataFrame) -> DataFrame:
 
 def _score(records: DataFrame, keys: list[str], text, lexicon: DataFrame, join_on: list[str]) -> DataFrame:
     words = records.select(*keys, F.explode_outer(word_tokens(text)).alias("word"))
-    lex = broadcast_if_small(lexicon)
-    scored = words.join(lex, join_on, "left")
+    scored = words.join(lexicon, join_on, "left")
     return scored.groupBy(*keys).agg(
         F.count("weight").alias("matched"),
         F.avg("weight").alias("sentiment"),

@@ -46,19 +46,19 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def quotes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the quote job into the warehouse and return the bars table it wrote."""
-    result = jobs.run_quotes_job(spark, _table(spark, base_dir, "quote_files"), warehouse_dir(spark, "quotes"))
+    result = jobs.run_quotes_job(spark, _table(spark, base_dir, "quote_files"), warehouse_dir(spark, "quotes", base_dir))
     return spark.read.parquet(result.output)
 
 
 def tweets_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the tweet job into the warehouse and return the processed tweets it wrote."""
-    result = jobs.run_tweets_job(spark, _table(spark, base_dir, "raw_tweets"), warehouse_dir(spark, "tweets"))
+    result = jobs.run_tweets_job(spark, _table(spark, base_dir, "raw_tweets"), warehouse_dir(spark, "tweets", base_dir))
     return spark.read.parquet(result.output)
 
 
 def posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the post job into the warehouse and return the processed posts it wrote."""
-    result = jobs.run_posts_job(spark, _table(spark, base_dir, "raw_posts"), warehouse_dir(spark, "posts"))
+    result = jobs.run_posts_job(spark, _table(spark, base_dir, "raw_posts"), warehouse_dir(spark, "posts", base_dir))
     return spark.read.parquet(result.output)
 
 
@@ -412,7 +412,7 @@ def hot_posts_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def archive_raw_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive raw tweets and posts by fetch month; report rows per source and month."""
-    root = warehouse_dir(spark, "archive")
+    root = warehouse_dir(spark, "archive", base_dir)
     return AR.archive_raw_by_month(
         spark,
         {"tweets": _table(spark, base_dir, "raw_tweets"), "posts": _table(spark, base_dir, "raw_posts")},
@@ -448,7 +448,7 @@ def sentiment_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     consensus = SE.label_consensus(_table(spark, base_dir, "tweet_labels"))
     trained = ML.train_sentiment_classifier(features, consensus)
     trained = ML.save_model(
-        trained, warehouse_dir(spark, "models/sentiment_classifier"), dt.datetime.now(dt.timezone.utc)
+        trained, warehouse_dir(spark, "models/sentiment_classifier", base_dir), dt.datetime.now(dt.timezone.utc)
     )
     return ML.predict_sentiment(trained, features)
 
@@ -467,7 +467,7 @@ def return_direction_model(spark: SparkSession, base_dir: str) -> DataFrame:
         tweets.filter(F.col("created_ts").isNotNull()),
     )
     trained, scored = ML.train_direction_model(materialize(features, "direction_features"))
-    ML.save_model(trained, warehouse_dir(spark, "models/return_direction"), dt.datetime.now(dt.timezone.utc))
+    ML.save_model(trained, warehouse_dir(spark, "models/return_direction", base_dir), dt.datetime.now(dt.timezone.utc))
     return scored
 
 

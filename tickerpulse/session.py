@@ -8,6 +8,7 @@ such setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -58,13 +59,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def warehouse_dir(spark: SparkSession, name: str) -> str:
-    """A stable folder under the checkpoint root for a named output table.
+def warehouse_dir(spark: SparkSession, name: str, base_dir: str) -> str:
+    """A stable folder under the checkpoint root for a named output of the input folder ``base_dir``.
 
-    Reruns of a job write to the same place, which is how overwrite and
-    rerun semantics are exercised.
+    Reruns over the same input write to the same place; other inputs have
+    outputs of their own, so a result stays readable whatever runs next.
     """
-    return f"{checkpoint_root(spark)}/warehouse/{name}"
+    of_input = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/warehouse/{of_input}/{name}"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
