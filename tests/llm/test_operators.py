@@ -135,14 +135,14 @@ def test_simhash_groups_match_all_pairs(spark):
     assert len(set(label.values())) < len(texts)
 
 
-@pytest.mark.parametrize("n", [100, 10**6, 10**10])
+@pytest.mark.parametrize("n", [0, 100, 10**6, 10**10])
 def test_thresholds_keep_the_pigeonhole_bound(n):
     both = np.full((64, 64), n / 4.0)
     np.fill_diagonal(both, n / 2.0)
     parts = SH.choose_parts(n, both, 4)
     assert sum(t + 1 for _, t in parts) == 5
     bits = [b for part, _ in parts for b in part]
-    assert len(bits) == len(set(bits))
+    assert len(bits) == len(set(bits)) and max(t for _, t in parts) <= 2
 
 
 def test_items_in_long_documents(spark):

@@ -124,7 +124,8 @@ def choose_parts(n: int, both: np.ndarray, max_bits: int) -> list[tuple[list[int
     units over the parts: a part with u units is probed up to distance
     u - 1, one with none is not probed.
     """
-    mean = np.diag(both) / max(n, 1)
+    n = max(n, 1)
+    mean = np.diag(both) / n
     differ = 2 * mean * (1 - mean)
     best: tuple[float, list[tuple[list[int], int]]] | None = None
     for count in range(1, max_bits + 2):
