@@ -27,6 +27,7 @@ BATCH_QUERIES = [
     "market_sentiment_correlation", "return_correlation_matrix", "tweet_search_fetch", "hot_posts_fetch",
     "archive_raw_by_month", "hashtag_communities", "compact_series", "symbol_sentiment_daily",
     "post_cashtag_mentions_daily", "symbol_sentiment_correlation", "bar_revision_impact",
+    "symbol_performance", "market_social_mart", "morning_forecast_inputs", "quote_snapshot_archive",
 ]
 
 _CONNECTIONS: dict = {}

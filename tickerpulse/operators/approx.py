@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerpulse.functions import extract_hashtags, lower_tags, normalize_lang, parse_timestamp
+from tickerpulse.functions import cashtags, extract_hashtags, lower_tags, normalize_lang, parse_timestamp
+from tickerpulse.operators.sentiment import post_text
+
+# Texts that stand for an absent or deleted author of a forum post.
+NO_AUTHOR = ("None", "[deleted]")
 
 
 def daily_author_sketches(raw_tweets: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -78,3 +82,37 @@ def sample_by_lang(current_tweets: DataFrame, fraction: float = 0.01, seed: int
     return current_tweets.select("id", normalize_lang("lang").alias("lang")).filter(
         draw < F.lit(int(round(fraction * scale)))
     )
+
+
+def symbol_author_days(current_tweets: DataFrame, current_posts: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per cashtag symbol and UTC day: tweets, posts and a mergeable sketch of their authors.
+
+    An item counts once per symbol it names.  Authors of the two platforms
+    are different people, so each is hashed with its platform.
+    """
+    tweets = current_tweets.select(
+        "created_ts", cashtags("text").alias("symbols"), F.lit("tweet").alias("kind"), F.col("author_id").alias("author")
+    )
+    posts = current_posts.select(
+        "created_ts",
+        cashtags(post_text()).alias("symbols"),
+        F.lit("post").alias("kind"),
+        F.when(~F.col("author").isin(*NO_AUTHOR), F.col("author")).alias("author"),
+    )
+    items = tweets.unionByName(posts).filter(F.col("created_ts").isNotNull())
+    named = items.select(F.explode("symbols").alias("symbol"), F.to_date("created_ts").alias("day"), "kind", "author")
+    return named.groupBy("symbol", "day").agg(
+        F.count_if(F.col("kind") == "tweet").alias("tweets"),
+        F.count_if(F.col("kind") == "post").alias("posts"),
+        F.hll_sketch_agg(F.concat("kind", F.lit(":"), "author"), lg_config_k).alias("authors_sketch"),
+    )
+
+
+def weekly_symbol_activity(author_days: DataFrame) -> DataFrame:
+    """Tweets, posts and estimated distinct authors per symbol and Monday-based week, from the daily summaries."""
+    week = F.date_trunc("week", F.col("day")).cast("date")
+    merged = author_days.groupBy("symbol", week.alias("week_start")).agg(
+        F.sum("tweets").alias("tweets"), F.sum("posts").alias("posts"), F.hll_union_agg("authors_sketch").alias("sketch")
+    )
+    estimate = F.hll_sketch_estimate("sketch").cast("double")
+    return merged.select("symbol", "week_start", "tweets", "posts", estimate.alias("authors_estimate"))

@@ -9,6 +9,8 @@ one per word) crosses the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,21 +41,28 @@ def _score(records: DataFrame, keys: list[str], text, lexicon: DataFrame, join_o
     )
 
 
-def tweet_lexicon_sentiment(current_tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
+def tweet_lexicon_sentiment(current_tweets: DataFrame, lexicon: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Per tweet: lexicon words found in its language and their mean weight.
 
     Only entries of the tweet's own (trimmed, lower-cased) language apply.
-    Also carries ``created_ts`` for daily roll-ups.
+    Also carries ``created_ts`` for daily roll-ups and the columns named in
+    ``carry``, which saves joining the scores back to the tweets.
     """
-    records = current_tweets.select("id", F.lower(F.trim("lang")).alias("lang"), "created_ts", "text")
-    return _score(records, ["id", "lang", "created_ts"], F.col("text"), normalize_lexicon(lexicon), ["lang", "word"])
+    keys = ["id", "lang", "created_ts", *carry]
+    records = current_tweets.withColumn("lang", F.lower(F.trim("lang"))).select(*keys, "text")
+    return _score(records, keys, F.col("text"), normalize_lexicon(lexicon), ["lang", "word"])
+
+
+def post_text():
+    """Title and body of a post as one text; a missing part is empty."""
+    return F.concat(F.coalesce("title", F.lit("")), F.lit(" "), F.coalesce("selftext", F.lit("")))
 
 
-def post_lexicon_sentiment(current_posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+def post_lexicon_sentiment(current_posts: DataFrame, lexicon: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Per post: lexicon words found in title and body (any language) and their mean weight."""
-    text = F.concat(F.coalesce("title", F.lit("")), F.lit(" "), F.coalesce("selftext", F.lit("")))
-    records = current_posts.select("id", "created_ts", text.alias("text"))
-    return _score(records, ["id", "created_ts"], F.col("text"), language_free_lexicon(lexicon), ["word"])
+    keys = ["id", "created_ts", *carry]
+    records = current_posts.select(*keys, post_text().alias("text"))
+    return _score(records, keys, F.col("text"), language_free_lexicon(lexicon), ["word"])
 
 
 def daily_tweet_sentiment(tweet_scores: DataFrame) -> DataFrame:

@@ -136,3 +136,36 @@ def symbol_universe(validated: DataFrame, current_bars: DataFrame) -> DataFrame:
         "snapshots",
         "last_fetched_at",
     )
+
+
+def symbol_performance(current_bars: DataFrame, index: str = "SPY", min_common: int = 30) -> DataFrame:
+    """Performance sheet per symbol, measured against the index fund ``index``.
+
+    Prices of 0 or less are left out of the total return and the worst
+    drawdown.  Beta and tracking error compare the returns of the dates that
+    symbol and index share; under ``min_common`` such dates both are null.
+    """
+    prices = current_bars.filter(F.col("close") > 0).select("symbol", "date", "close")
+    peak = F.max("close").over(_by_symbol(Window.unboundedPreceding, 0))
+    sheet = prices.withColumn("drawdown", F.col("close") / peak - 1).groupBy("symbol").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        (F.max_by("close", "date") / F.min_by("close", "date") - 1).alias("total_return"),
+        F.min("drawdown").alias("max_drawdown"),
+    )
+    returns = daily_returns(current_bars).filter(F.col("daily_return").isNotNull()).select("symbol", "date", "daily_return")
+    of_index = returns.filter(F.col("symbol") == index).select("date", F.col("daily_return").alias("index_return"))
+    year = F.lit(math.sqrt(TRADING_DAYS_PER_YEAR))
+    enough = F.count("index_return") >= min_common
+    risk = returns.join(of_index, "date", "left").groupBy("symbol").agg(
+        (F.stddev_samp("daily_return") * year).alias("volatility"),
+        F.when(
+            enough,
+            F.try_divide(
+                F.covar_samp("daily_return", "index_return"),
+                F.var_samp("index_return"),
+            ),
+        ).alias("beta"),
+        F.when(enough, F.stddev_samp(F.col("daily_return") - F.col("index_return")) * year).alias("tracking_error"),
+    )
+    return sheet.join(risk, "symbol", "left").select(*sheet.columns, "volatility", "beta", "tracking_error")

@@ -19,6 +19,7 @@ from tickerpulse.operators import calendar as CAL
 from tickerpulse.operators import correlation as CO
 from tickerpulse.operators import graph as G
 from tickerpulse.operators import landing as L
+from tickerpulse.operators import marts as MA
 from tickerpulse.operators import models as ML
 from tickerpulse.operators import posts as P
 from tickerpulse.operators import quality as Q
@@ -33,7 +34,7 @@ from tickerpulse.plans import jobs
 from tickerpulse.session import materialize, scratch_dir, use_utc, warehouse_dir
 from tickerpulse.sources import archive as AR
 from tickerpulse.sources import load_table
-from tickerpulse.sources.collections import read_json_snapshots, write_json_snapshot
+from tickerpulse.sources.collections import overwrite_collection, read_json_snapshots, write_json_snapshot
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -507,3 +508,56 @@ def symbol_sentiment_correlation(spark: SparkSession, base_dir: str) -> DataFram
 def bar_revision_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often and how much later fetches revise each symbol's daily bars."""
     return V.bar_revision_impact(bar_revision_history(spark, base_dir))
+
+
+# --- prices beside social activity ------------------------------------------------------
+
+
+def _stored(spark: SparkSession, base_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """Replace the warehouse table ``name`` with ``rows`` and read it back."""
+    location = warehouse_dir(spark, name, base_dir)
+    overwrite_collection(rows, location)
+    return spark.read.parquet(location)
+
+
+def symbol_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total return, volatility, worst drawdown, beta and tracking error per symbol."""
+    return TS.symbol_performance(_materialized_bars(spark, base_dir))
+
+
+def weekly_symbol_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly tweets, posts and distinct authors naming each symbol, merged from a stored table of daily summaries."""
+    days = AP.symbol_author_days(
+        _tweets(spark, base_dir, "text", "created_ts", "author_id"),
+        _posts(spark, base_dir, "title", "selftext", "created_ts", "author"),
+    )
+    return AP.weekly_symbol_activity(_stored(spark, base_dir, "symbol_author_days", days))
+
+
+def market_social_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prices and returns beside the tweets and posts naming each symbol, stored as a dashboard table."""
+    mart = MA.market_social_mart(
+        _materialized_bars(spark, base_dir),
+        _tweets(spark, base_dir, "text", "lang", "created_ts"),
+        _posts(spark, base_dir, "title", "selftext", "created_ts"),
+        _table(spark, base_dir, "sentiment_lexicon"),
+    )
+    return _stored(spark, base_dir, "market_social_mart", mart)
+
+
+def morning_forecast_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What was known each morning before trading, beside the return that followed."""
+    bars = materialize(QT.bars_with_fetch(_table(spark, base_dir, "quote_files")), "fetched_bars")
+    return MA.morning_forecast_inputs(
+        TS.daily_returns(V.bars_latest_version(bars)),
+        materialize(V.bar_revision_history(bars), "bar_history"),
+        _table(spark, base_dir, "raw_tweets"),
+        _table(spark, base_dir, "sentiment_lexicon"),
+    )
+
+
+def quote_snapshot_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pack quote responses into monthly JSON Lines archives and summarise what they read back as."""
+    location = warehouse_dir(spark, "quote_archive", base_dir)
+    AR.archive_quote_snapshots(_table(spark, base_dir, "quote_files"), location)
+    return AR.quote_archive_summary(AR.read_quote_archive(spark, location))
