@@ -115,7 +115,8 @@ def pagerank(
     ranks once (one join and one aggregation, no global scalar), so rounds
     can be chained lazily between checkpoints; the sum is taken once at the
     end.  Iteration stops when ``check_every`` rounds change the ranks by
-    less than ``tol`` (L1).
+    less than ``tol`` (L1); ranks that have not settled after ``max_rounds``
+    are an error, never a result.
     """
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("w_out"))
     trans = materialize(
@@ -147,5 +148,7 @@ def pagerank(
         ).first()["l1"]
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_rounds} rounds")
     total = x.agg(F.sum("x")).scalar()
     return x.select("node", (F.col("x") / total).alias("pagerank"))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerpulse.functions import extract_hashtags, lower_tags, nfc, normalize_lang, word_tokens
+from tickerpulse.functions import nfc, normalize_lang, word_tokens
 
 LABELS = ("positive", "negative", "neutral")
 
@@ -88,23 +88,22 @@ def daily_sentiment_index(tweet_scores: DataFrame, post_scores: DataFrame) -> Da
     return j.filter((F.col("tweets_scored") > 0) | (F.col("posts_scored") > 0))
 
 
-def hashtag_sentiment(current_tweets: DataFrame, tweet_scores: DataFrame) -> DataFrame:
-    """Per lower-cased tag: tweets carrying it, how many scored, their mean sentiment."""
-    tags = current_tweets.select("id", F.explode(lower_tags(extract_hashtags("text"))).alias("hashtag"))
-    j = tags.join(tweet_scores.select("id", "sentiment"), "id", "left")
-    return j.groupBy("hashtag").agg(
+def hashtag_sentiment(tweet_scores: DataFrame) -> DataFrame:
+    """Per lower-cased tag: tweets carrying it, how many scored, their mean sentiment.
+
+    The scores carry ``tags``, the tags of each tweet.
+    """
+    tagged = tweet_scores.select(F.explode("tags").alias("hashtag"), "sentiment")
+    return tagged.groupBy("hashtag").agg(
         F.count(F.lit(1)).alias("tweets"),
         F.count("sentiment").alias("scored"),
         F.avg("sentiment").alias("mean_sentiment"),
     )
 
 
-def lexicon_coverage(current_tweets: DataFrame, tweet_scores: DataFrame) -> DataFrame:
+def lexicon_coverage(tweet_scores: DataFrame) -> DataFrame:
     """Share of tweets per language in which the lexicon finds at least one word."""
-    j = current_tweets.select("id", normalize_lang("lang").alias("lang")).join(
-        tweet_scores.select("id", "matched"), "id", "left"
-    )
-    return j.groupBy("lang").agg(
+    return tweet_scores.groupBy(normalize_lang("lang").alias("lang")).agg(
         F.count(F.lit(1)).alias("tweets"),
         F.count_if(F.col("matched") > 0).alias("matched"),
     ).withColumn("share", F.col("matched") / F.col("tweets"))

@@ -293,14 +293,14 @@ def daily_sentiment_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hashtag_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean sentiment of the tweets carrying each hashtag."""
-    tweets, scores = _scores(spark, base_dir)
-    return SE.hashtag_sentiment(tweets, scores)
+    tagged = SO.tweet_tags(_tweets(spark, base_dir, "text", "lang", "created_ts"))
+    return SE.hashtag_sentiment(SE.tweet_lexicon_sentiment(tagged, _table(spark, base_dir, "sentiment_lexicon"), ["tags"]))
 
 
 def lexicon_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of tweets per language with at least one lexicon word."""
-    tweets, scores = _scores(spark, base_dir)
-    return SE.lexicon_coverage(tweets, scores)
+    tweets = _tweets(spark, base_dir, "text", "lang", "created_ts")
+    return SE.lexicon_coverage(SE.tweet_lexicon_sentiment(tweets, _table(spark, base_dir, "sentiment_lexicon")))
 
 
 def sentiment_ewma(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -395,7 +395,7 @@ def _save_snapshots(spark: SparkSession, result: DataFrame, prefix: str, hour: i
     root = scratch_dir(spark, name)
     stamped = result.withColumn("snapshot", snapshot_name(prefix, as_of))
     write_json_snapshot(stamped, root, fetches=days.select(snapshot_name(prefix, as_of).alias("snapshot")))
-    return read_json_snapshots(spark, root, schema)
+    return read_json_snapshots(spark, root, schema).drop("snapshot")
 
 
 def tweet_search_fetch(spark: SparkSession, base_dir: str) -> DataFrame:

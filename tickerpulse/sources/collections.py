@@ -152,6 +152,6 @@ def write_json_snapshot(df: DataFrame, root: str, key: str = "snapshot", fetches
 
 
 def read_json_snapshots(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The records of all snapshots under ``root``, as :func:`write_json_snapshot` saved them."""
-    arrays = spark.read.schema("value string").text(root)
-    return arrays.select(F.inline(F.from_json("value", f"array<struct<{schema}>>")))
+    """The records of all snapshots under ``root``, as :func:`write_json_snapshot` saved them, with their ``snapshot`` name."""
+    arrays = spark.read.schema("value string, snapshot string").text(root)
+    return arrays.select("snapshot", F.inline(F.from_json("value", f"array<struct<{schema}>>")))

@@ -20,9 +20,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tickerpulse.operators import quotes as QT
@@ -170,29 +168,6 @@ def read_alerts(spark: SparkSession, table: str) -> DataFrame | None:
     return df.select("id", "subreddit", F.col("fetched_at").alias("alert_fetched_at"), "score", "comments")
 
 
-def _first_record(columns: Sequence[str], arrived_at: str):
-    """State function: emit an id's earliest-arriving record once, then remember the id."""
-    order = [arrived_at, "file_name"]
-
-    def emit(key, batches, state):
-        if state.exists:
-            return
-        best = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            if len(pdf) > 1:
-                pdf = pdf.sort_values(order, kind="stable").iloc[[0]]
-            if best is None or tuple(pdf[order].iloc[0]) < tuple(best[order].iloc[0]):
-                best = pdf
-        if best is None:
-            return
-        state.update((True,))
-        yield best[list(columns)]
-
-    return emit
-
-
 def dedup_first_seen(
     spark: SparkSession,
     source: DataFrame,
@@ -203,44 +178,25 @@ def dedup_first_seen(
 ) -> StreamingQuery:
     """Pass each id downstream once, with the record of its earliest-arriving file.
 
-    A stateful operator keyed by id keeps one flag per emitted id in the
-    checkpointed state store: within a micro-batch the earliest arrival
-    wins (ties by file name), and any later record of an emitted id is
-    dropped without reading the output.  The output is an append-only
-    Parquet table written by the file sink.  Struct columns are flattened
-    around the Python step and rebuilt after it.
+    Every micro-batch is first reduced to one record per id, the earliest
+    arrival (ties by file name).  The reduced batches then pass, one at a
+    time, through a stream that drops ids seen before; its state holds ids
+    only.  A replayed batch finds its reduced form already written and is not
+    reduced again, so ``target``, an append-only Parquet table, gets every id
+    exactly once.
     """
-    structs = {f.name: f.dataType for f in source.schema.fields if isinstance(f.dataType, T.StructType)}
-    flat_cols: list[str] = []
-    flat = source
-    for c in list(columns) + [arrived_at]:
-        if c in structs:
-            flat = flat.withColumn(f"{c}__null", F.col(c).isNull())
-            flat_cols.append(f"{c}__null")
-            for sub in structs[c].fields:
-                name = f"{c}__{sub.name}"
-                flat = flat.withColumn(name, F.col(c)[sub.name])
-                flat_cols.append(name)
-        else:
-            flat_cols.append(c)
-    flat = flat.select(*flat_cols)
-    out_schema = T.StructType([f for f in flat.schema.fields if f.name != arrived_at])
-    firsts = flat.groupBy("id").applyInPandasWithState(
-        _first_record([f.name for f in out_schema.fields], arrived_at),
-        out_schema,
-        T.StructType([T.StructField("emitted", T.BooleanType())]),
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-    def rebuild(c: str):
-        if c not in structs:
-            return F.col(c)
-        value = F.struct(*[F.col(f"{c}__{sub.name}").alias(sub.name) for sub in structs[c].fields])
-        return F.when(~F.col(f"{c}__null"), value).alias(c)
+    firsts = BatchLog(spark, f"{checkpoint}/firsts")
+    order = F.struct(F.col(arrived_at).isNull(), F.col(arrived_at), F.col("file_name"))
 
-    rebuilt = firsts.select(*[rebuild(c) for c in columns])
-    return run_available(rebuilt.writeStream.format("parquet").option("path", target), checkpoint)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id not in firsts.batch_ids():
+            first = batch.groupBy("id").agg(F.min_by(F.struct(*columns), order).alias("r"))
+            firsts.write(first.select("r.*"), batch_id)
+        reduced = spark.readStream.schema(source.select(*columns).schema).parquet(firsts.path)
+        new = reduced.select(*columns).dropDuplicates(["id"])
+        run_available(new.writeStream.format("parquet").option("path", target), f"{checkpoint}/seen")
+
+    return run_available(source.writeStream.foreachBatch(write), f"{checkpoint}/source")
 
 
 def validate_quote_stream(
