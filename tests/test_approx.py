@@ -9,8 +9,10 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from frames import duck
 from tickerpulse.functions import extract_hashtags, lower_tags, normalize_lang, parse_timestamp
 from tickerpulse.plans import queries as Q
+from tickerpulse.plans.reference_sql import reference_sql
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -85,3 +87,13 @@ def test_weekly_distinct_authors_within_five_percent(spark, tables):
     est = dict(Q.weekly_distinct_authors(spark, tables).collect())
     assert set(est) == set(exact)
     assert all(abs(est[w] - exact[w]) <= 0.05 * exact[w] for w in exact)
+
+
+def test_weekly_symbol_activity_within_five_percent(spark, tables):
+    got = {(r.symbol, r.week_start): r for r in Q.weekly_symbol_activity(spark, tables).collect()}
+    want = duck(tables).execute(reference_sql("weekly_symbol_activity")).fetchall()
+    assert len(got) == len(want) > 0
+    for symbol, week, tweets, posts, authors in want:
+        row = got[symbol, week]
+        assert (row.tweets, row.posts) == (tweets, posts)
+        assert abs(row.authors_estimate - authors) <= 0.05 * authors

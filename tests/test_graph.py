@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from tickerpulse.operators import correlation as CO
 from tickerpulse.operators import graph as G
@@ -87,3 +88,9 @@ def test_block_correlation_matches_pairwise(spark):
     for k, (n, c) in want.items():
         assert got[k][0] == n
         assert (c is None and got[k][1] is None) or math.isclose(got[k][1], c, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_pagerank_that_does_not_settle_is_an_error(spark):
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 1.0), ("a", "c", 2.0)], "src string, dst string, weight double")
+    with pytest.raises(RuntimeError):
+        G.pagerank(edges, check_every=1, max_rounds=2)

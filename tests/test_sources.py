@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tickerpulse import schemas as S
 from tickerpulse.functions import snapshot_name
+from tickerpulse.operators import quotes as QT
 from tickerpulse.sources import (
     append_collection,
     overwrite_collection,
@@ -21,6 +23,7 @@ from tickerpulse.sources import (
     read_json_snapshots,
     write_json_snapshot,
 )
+from tickerpulse.sources.archive import archive_quote_snapshots, quote_archive_summary, read_quote_archive
 
 
 def _write(folder, name, text):
@@ -95,3 +98,30 @@ def test_a_fetch_without_results_leaves_an_empty_snapshot(spark, tmp_path):
     write_json_snapshot(found, root, fetches=fetches)
     texts = {r.snapshot: r.value for r in spark.read.text(root).collect()}
     assert texts == {"one.json": '[{"id":"a"}]', "two.json": "[]"}
+
+
+def test_quote_archive_reads_back_what_was_written(spark, tmp_path):
+    # Made-up responses with a null leaf, an impossible date and line breaks.
+    body = """{
+  "Meta Data": {"2. Symbol": "spy "},
+  "Time Series (Daily)": {
+    "2024-02-30": {"4. close": "1.50", "5. volume": null},
+    "2024-02-28": {"1. open": "1", "5. volume": "7"}
+  }
+}"""
+    rows = [
+        (1, "spy_20240301_070000.json", body),
+        (2, "spy_20240301_070000.json", body),
+        (3, 'a"b_20240401_070000.json', '{"Time Series (Daily)": null}'),
+        (4, "spy_20240401_070000.json", '{"Note": "limit reached"}'),
+    ]
+    files = spark.createDataFrame(rows, "file_id bigint, file_name string, body string")
+    location = str(tmp_path / "archive")
+    for _ in range(2):
+        archive_quote_snapshots(files, location)
+        archive = read_quote_archive(spark, location)
+        assert archive.count() == 3
+        got = QT.quotes_pipeline(archive).collect()
+        assert Counter(got) == Counter(QT.quote_bars(files).collect()) and len(got) == 4
+        summary = {str(r.month): tuple(r)[1:] for r in quote_archive_summary(archive).collect()}
+        assert summary == {"2024-03-01": (2, 1, 4, 14), "2024-04-01": (1, 0, 0, None)}

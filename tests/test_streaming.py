@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from tickerpulse import schemas as S
+from tickerpulse.streaming import cycle as CY
 from tickerpulse.streaming import landing as LD
 from tickerpulse.streaming import merge as M
 from tickerpulse.streaming import refresh as R
@@ -139,3 +140,27 @@ def test_dedup_emits_each_id_once(spark, tmp_path):
     M.dedup_first_seen(spark, M.source_stream(spark, src, schema), cols, out, ckpt)
     got = spark.read.parquet(out).collect()
     assert [(r.id, r.file_name, r.public_metrics.retweet_count) for r in got] == [("1", "a_20240601_000000.json", 2)]
+
+
+def test_daily_cycle_accounts_for_every_file_and_repeats_none(spark, tmp_path):
+    landing, store = str(tmp_path / "landing"), str(tmp_path / "store")
+    # Made-up responses: one usable with two days, one that only reports an error.
+    bars = {"Meta Data": {"2. Symbol": "SPY"}, "Time Series (Daily)": {"2024-06-03": {"4. close": "1"}, "2024-06-04": {"4. close": "2"}}}
+    good, bad, tweets, none = (f"{n}_20240605_070000.json" for n in ("spy", "qqq", "twitter_sp500", "twitter_empty"))
+    _arrive(f"{landing}/alpha", 1, good, json.dumps(bars, indent=2))
+    _arrive(f"{landing}/alpha", 2, bad, json.dumps({"Note": "limit reached"}))
+    _arrive(f"{landing}/twitter", 3, tweets, json.dumps([_tweet(1), _tweet(2, rt=3)]))
+    CY.run_daily_cycle(spark, landing, store)
+    _arrive(f"{landing}/alpha", 4, good, json.dumps(bars))
+    _arrive(f"{landing}/twitter", 5, none, "[]")
+    CY.run_daily_cycle(spark, landing, store)
+    CY.run_daily_cycle(spark, landing, store)
+    landed = [("alpha", good), ("alpha", bad), ("alpha", good), ("twitter", tweets), ("twitter", none), ("twitter", "notes.txt")]
+    account = CY.account_for_files(spark.createDataFrame(landed, "folder string, file_name string"), store)
+    assert {tuple(r) for r in account.collect()} == {
+        ("alpha", good, 2, 0, 2, 4),
+        ("alpha", bad, 1, 1, 0, 0),
+        ("twitter", tweets, 1, 0, 2, 1),
+        ("twitter", none, 1, 0, 0, 0),
+    }
+    assert [r.status for r in spark.read.parquet(f"{store}/quarantine").collect()] == ["missing_series"]

@@ -151,7 +151,11 @@ def write_json_snapshot(df: DataFrame, root: str, key: str = "snapshot", fetches
     saved.select(key, F.coalesce("value", F.lit("[]")).alias("value")).write.mode("append").partitionBy(key).text(root)
 
 
-def read_json_snapshots(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The records of all snapshots under ``root``, as :func:`write_json_snapshot` saved them, with their ``snapshot`` name."""
+def read_json_snapshots(spark: SparkSession, root: str, schema: str, with_file: bool = False) -> DataFrame:
+    """The records of all snapshots under ``root``, as :func:`write_json_snapshot` saved them.
+
+    ``with_file`` adds the name of their snapshot as ``file_name``.
+    """
     arrays = spark.read.schema("value string, snapshot string").text(root)
-    return arrays.select("snapshot", F.inline(F.from_json("value", f"array<struct<{schema}>>")))
+    name = [F.col("snapshot").alias("file_name")] if with_file else []
+    return arrays.select(*name, F.inline(F.from_json("value", f"array<struct<{schema}>>")))

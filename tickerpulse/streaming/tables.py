@@ -23,12 +23,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table has been written at ``path`` yet."""
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
 def _child_ids(spark: SparkSession, path: str, prefix: str, complete: bool) -> list[int]:
     fs, root = _fs(spark, path)
     if not fs.exists(root):
