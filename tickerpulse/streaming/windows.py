@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerpulse.functions import extract_hashtags, lower_tags, parse_timestamp
 from tickerpulse.operators import sentiment as SE
 from tickerpulse.operators import versions as V
+from tickerpulse.session import materialize
 from tickerpulse.streaming.tables import VersionedTable, fetch_order, run_available
 
 
@@ -149,7 +150,7 @@ def sentiment_windows(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         typed = V.tweet_versions(batch)
-        values = ["text", "author_id", "created_ts", "retweets", "likes", "lang", "is_retweet", "fetched_at"]
+        values = ["text", "created_ts", "lang", "fetched_at"]
         best = typed.groupBy("id").agg(
             F.min_by(F.struct(*values, "file_name"), fetch_order("fetched_at", "file_name")).alias("r")
         ).select("id", *[F.col(f"r.{v}").alias(v) for v in values], F.col("r.file_name").alias("file_name"))
@@ -159,8 +160,9 @@ def sentiment_windows(
             stored = old.select("id", F.col("k").alias("old_k"))
             best = best.join(stored, "id", "left").filter(F.col("old_k").isNull() | (F.col("k") < F.col("old_k")))
             best = best.drop("old_k")
-        scored = SE.tweet_lexicon_sentiment(best, lexicon).join(best.select("id", "k"), "id")
-        fresh = scored.select("id", "k", "created_ts", "sentiment")
+        scored = SE.tweet_lexicon_sentiment(best, lexicon, ["k"]).select("id", "k", "created_ts", "sentiment")
+        # Both tables below are derived from the scores several times; score each tweet once.
+        fresh = materialize(scored, "scored_tweets")
         delta = spread(fresh, 1)
         kept = old
         if old is not None:
