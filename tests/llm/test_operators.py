@@ -246,6 +246,15 @@ def test_class_model_beats_unigrams_and_counts_exactly(spark):
         assert got.score[i] > got.base_score[i] + 10
 
 
+def test_words_with_one_ending_have_classes_of_their_own(spark):
+    # Made-up words that all end alike, so that only the words themselves tell the two kinds apart.
+    rng = random.Random(12)
+    kinds = [[f"{w}{k}tion" for w in words(rng, 20)] for k in "xy"]
+    texts = {i: " ".join(rng.choice(kinds[k % 2]) for k in range(60)) for i in range(80)}
+    got = CN.score_texts(table(spark, texts), F.col("doc_id") >= 10).toPandas().set_index("doc_id")
+    assert all(got.score[i] > got.base_score[i] + 10 for i in range(10))
+
+
 def test_exchange_raises_the_likelihood():
     rng = np.random.default_rng(10)
     group = np.arange(40) % 4
