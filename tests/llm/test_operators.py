@@ -288,3 +288,9 @@ def test_article_text_of_templated_pages(spark):
     for i in range(4):
         assert got[i] == f"Title {i}\nText & more bold {i} next\nSecond {'x' * i}".strip()
     assert got[9] == "H\nA\nB" and got[10] == "" and got[11] == "no tags"
+
+
+def test_layout_classes_do_not_hide_the_article():
+    # A made-up page.
+    page = "<html class='menu'><body class='has-sidebar'><main id='nav'><article class='post comments-open'><p>A</p><div class=share>no</div></article></main></body>"
+    assert [text for _, text in PT.blocks(page)] == ["A"]

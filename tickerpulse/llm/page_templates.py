@@ -29,6 +29,8 @@ SLOT_SHARE = 0.6
 _HIDDEN = ("script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "object")
 # Elements that are not part of an article.
 _ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
+# Elements that hold the article; their classes tell of the page's layout, not that they are something else.
+_NEVER_ASIDE = {"html", "body", "main", "article"}
 # Elements that hold others; they make up the skeleton of a page.
 _HOLDERS = _ASIDE | {"html", "body", "main", "article", "section", "div", "header", "table", "ul", "ol", "dl", "figure", "details"}
 # Elements that begin a new block of text.
@@ -85,7 +87,7 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
         elif not tag[4].endswith("/"):
             names = " ".join(x.strip("\"'") for x in _NAMES.findall(tag[4]))
             inside = any(x[0] in ("article", "main") for x in stack)
-            aside = name in _ASIDE or bool(_MARKS.search(names)) or (name == "header" and not inside)
+            aside = name in _ASIDE or (name not in _NEVER_ASIDE and bool(_MARKS.search(names))) or (name == "header" and not inside)
             label = name + "".join(f".{x}" for x in names.split())
             parent = stack[-1] if stack else ("", "", False)
             stack.append((name, f"{parent[1]}/{label}".lstrip("/"), parent[2] or aside))
