@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.llm import (
     class_ngrams,
     decontamination,
+    filter_audit,
     language_spans,
     line_windows,
     mixing,
@@ -15,7 +18,10 @@ from tickerpulse.llm import (
     quality_ranking,
     repeated_passages,
     simhash,
+    vector_codes,
+    warc_files,
 )
+from tickerpulse.session import materialize, scratch_dir
 from tickerpulse.sources.tables import load_table
 
 
@@ -102,3 +108,32 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows.select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("takes")).alias("taken"), "source"
     )
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write every web page to archives, equal pages once, and report what the archives hold."""
+    pages = load_table(spark, sf_dir, "pages").select("page_id", "url", "html")
+    index = warc_files.write_archives(pages, scratch_dir(spark, "archives"), dt.datetime.now(dt.timezone.utc))
+    return warc_files.read_records(index, with_payload=False).select(
+        F.col("page").cast("bigint").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
+        "record_type", F.col("refers_to").cast("bigint").alias("refers_to"),
+    )
+
+
+def filter_order_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five document filters removes per source, in every order of the filters."""
+    docs = load_table(spark, sf_dir, "documents").select("doc_id", "text", "source")
+    return filter_audit.filter_audit(docs, load_table(spark, sf_dir, "labels"))
+
+
+def compressed_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """An eight-byte code for every usable embedding, with its error and the error of its label's vectors together."""
+    vectors = load_table(spark, sf_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.learn_codebooks(vectors)
+    coded = materialize(vector_codes.encode(vectors, books), "vector_codes")
+    totals = coded.groupBy(F.col("label").alias("_label")).agg(F.sum(F.col("error").cast("decimal(19,0)")).alias("total"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error",
+        F.least("total", F.lit(vector_codes.LONG_MAX)).cast("bigint").alias("label_error"),
+        F.lit(books.sha256()).alias("codebooks_sha256"),
+    )
