@@ -38,6 +38,8 @@ MIN_REVISIT_BYTES = 0
 
 #: A new archive file starts after this many bytes.
 FILE_BYTES = 1 << 30
+#: Archive bytes that one task reads, about.
+TASK_BYTES = 1 << 25
 #: Records at most this far apart are read together, up to so many bytes at a time.
 MAX_GAP = 1 << 16
 READ_BYTES = 1 << 23
@@ -214,7 +216,9 @@ def read_records(selected: DataFrame, with_payload: bool = True) -> DataFrame:
     Tasks take ranges of places, so a large file is read by several.
     """
     places = selected.select("file", "offset", "length")
-    ordered = places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # The number of tasks follows the bytes to read, not the few bytes of the index.
+    tasks = (places.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
+    ordered = places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     names = ["record_id", "page", "refers_to", "record_type", "target_uri", "digest", "payload_bytes", "payload"]
     kinds = [*[pa.string()] * 6, pa.int64(), pa.binary()]
     if not with_payload:
