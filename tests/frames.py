@@ -8,7 +8,10 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("landing_files", "quote_files", "raw_tweets", "raw_posts", "tweet_labels", "sentiment_lexicon")
+TABLES = (
+    "landing_files", "quote_files", "raw_tweets", "raw_posts", "tweet_labels", "sentiment_lexicon",
+    "collector_files", "store_export", "deletion_notices", "saved_searches",
+)
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -56,7 +56,7 @@ def test_landing_scan_and_quote_snapshots(spark, tmp_path):
     # Made-up responses for the test, including an error reply.
     root = str(tmp_path / "alpha")
     _write(os.path.join(root, "1"), "SPY_20240103_000000.json",
-           '{"Meta Data": {"2. Symbol": "SPY"}, "Time Series (Daily)": {"2024-01-02": {"4. close": "1.5"}}}')
+           '{"Meta Data": {"2. Symbol": "SPY"}, \n "Time Series (Daily)": {"2024-01-02": {"4. close": "1.5"}}\n}\n')
     _write(os.path.join(root, "2"), "SPY_20240104_000000.json.tmp", "{}")
     _write(os.path.join(root, "3"), "SPY_20240105_000000.json", '{"Error Message": "bad call"}')
     assert sorted(r.file_name for r in scan_landing_files(spark, root).collect()) == [

@@ -12,12 +12,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickerpulse.operators import backfill as BF
 from tickerpulse.operators import posts as P
 from tickerpulse.operators import quality as Q
 from tickerpulse.operators import quotes as QT
+from tickerpulse.operators import salvage as SA
 from tickerpulse.operators import tweets as TW
-from tickerpulse.sources.collections import overwrite_collection
+from tickerpulse.sources.collections import append_collection, only_new, overwrite_collection
 
 
 @dataclass(frozen=True)
@@ -59,3 +62,19 @@ def run_posts_job(spark: SparkSession, raw_posts: DataFrame, target: str) -> Job
     overwrite_collection(Q.quarantine_bad_posts(raw_posts), quarantine_path)
     preview = P.latest_posts(spark.read.parquet(out))
     return JobResult(out, quarantine_path, preview)
+
+
+def load_collector_files(collector_files: DataFrame, store: str) -> None:
+    """Append the records of saved collector files (file_id, folder, file_name, body) to ``<store>/<folder>``.
+
+    Cut-off files give their whole records and, like empty ones, are listed
+    in ``<store>/quarantine`` with the reason.  Files whose records are there
+    already are not read again, so a repeated run adds nothing and one that
+    was stopped goes on.
+    """
+    for folder, fields in (("twitter", BF.TWEET_FIELDS), ("reddit", BF.POST_FIELDS)):
+        location = f"{store}/{folder}"
+        files = only_new(collector_files.filter(F.col("folder") == folder), location, "file_id")
+        append_collection(SA.file_records(files, fields, place=True), location)
+    quarantine = f"{store}/quarantine"
+    append_collection(SA.damaged_files(only_new(collector_files, quarantine, "file_id")), quarantine)

@@ -25,6 +25,7 @@ from tickerpulse.operators import posts as P
 from tickerpulse.operators import quality as Q
 from tickerpulse.operators import quotes as QT
 from tickerpulse.operators import replay as RP
+from tickerpulse.operators import salvage as SA
 from tickerpulse.operators import sentiment as SE
 from tickerpulse.operators import social as SO
 from tickerpulse.operators import timeseries as TS
@@ -561,3 +562,14 @@ def quote_snapshot_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     location = warehouse_dir(spark, "quote_archive", base_dir)
     AR.archive_quote_snapshots(_table(spark, base_dir, "quote_files"), location)
     return AR.quote_archive_summary(AR.read_quote_archive(spark, location))
+
+
+# --- older sources -------------------------------------------------------------------------
+
+
+def collector_file_salvage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load an older collector's saved files, cut-off ones too, and return every whole record of the raw collections."""
+    store = warehouse_dir(spark, "collector_files", base_dir)
+    jobs.load_collector_files(_table(spark, base_dir, "collector_files"), store)
+    own = ["file_id", "pos", "folder", "file_name", "complete"]
+    return SA.typed_history(spark.read.parquet(f"{store}/twitter"), spark.read.parquet(f"{store}/reddit"), own)

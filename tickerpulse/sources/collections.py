@@ -9,6 +9,7 @@ field differently from file to file.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from tickerpulse import schemas as S
 from tickerpulse.functions import fetch_stamp, subreddit_from_file_name
 from tickerpulse.operators.quotes import decode_snapshots, payload_status
+from tickerpulse.operators.salvage import damaged_files, file_records
 
 
 def scan_collection(
@@ -36,14 +38,12 @@ def scan_landing_files(spark: SparkSession, path: str, glob: str = "*.json") ->
     """One row per landed file whose name matches ``glob``: ``file_name`` and ``body``.
 
     Subfolders are searched, and names that do not match (``.txt``,
-    ``.json.tmp``, ``.log``) are never opened.
+    ``.json.tmp``, ``.log``) are never opened.  Spark also passes over files
+    without a single byte; they hold no record, and an account of arrivals
+    still shows them.
     """
-    df = (
-        spark.read.option("wholetext", True)
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", True)
-        .text(path)
-    )
+    reader = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
+    df = reader.text(path, wholetext=True)
     return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body"))
 
 
@@ -72,18 +72,18 @@ def _json_batches(
     with_file: bool,
     glob: str,
 ) -> DataFrame:
-    df = (
-        spark.read.schema(schema)
-        .option("multiLine", multi_line)
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", True)
-        .json(path)
-    )
-    if with_file:
-        df = df.withColumn("file_name", F.col("_metadata.file_name")).withColumn(
-            "fetched_at", fetch_stamp("file_name")
-        )
-    return df
+    if multi_line:
+        df = file_records(scan_landing_files(spark, path, glob), schema)
+    else:
+        reader = spark.read.schema(schema).option("pathGlobFilter", glob).option("recursiveFileLookup", True)
+        df = reader.option("mode", "DROPMALFORMED").json(path).withColumn("file_name", F.col("_metadata.file_name"))
+    df = df.select(*schema.fieldNames(), "file_name")
+    return df.withColumn("fetched_at", fetch_stamp("file_name")) if with_file else df.drop("file_name")
+
+
+def batch_landing_rejects(spark: SparkSession, path: str, glob: str = "*.json") -> DataFrame:
+    """Tweet and forum files that are not one whole JSON array, with the reason and how many records they still gave."""
+    return damaged_files(scan_landing_files(spark, path, glob)).drop("body")
 
 
 def read_tweet_batches(
@@ -96,8 +96,11 @@ def read_tweet_batches(
 ) -> DataFrame:
     """Tweet search files (a JSON array each) to one row per tweet.
 
-    A file holding ``[]`` gives no rows.  Ids stay text, so 19-digit ids keep
-    every digit.  ``default_lang`` fills a missing language.
+    A file holding ``[]`` gives no rows, a file that was cut off its whole
+    records; see :func:`batch_landing_rejects`.  Ids stay text, so 19-digit
+    ids keep every digit.  ``default_lang`` fills a missing language.
+    Without ``multi_line``, files hold one record per line, and lines that
+    are no record are left out.
     """
     df = _json_batches(spark, path, S.RAW_TWEET, multi_line, with_file, glob)
     if default_lang is not None:
@@ -115,7 +118,8 @@ def read_post_batches(
     """Forum listing files (a JSON array each) to one row per post.
 
     A missing ``subreddit`` is taken from the file name
-    (``<subreddit>_posts_<stamp>.json``).
+    (``<subreddit>_posts_<stamp>.json``).  Damaged files and ``multi_line``
+    are as in :func:`read_tweet_batches`.
     """
     df = _json_batches(spark, path, S.RAW_POST, multi_line, True, glob)
     df = df.withColumn("subreddit", F.coalesce(F.col("subreddit"), subreddit_from_file_name("file_name")))
@@ -129,6 +133,17 @@ def append_collection(df: DataFrame, location: str, format: str = "parquet") ->
     df.write.mode("append").format(format).save(location)
 
 
+def only_new(df: DataFrame, location: str, key: str, format: str = "parquet") -> DataFrame:
+    """Rows of ``df`` whose ``key`` no record of the collection has; all of them while there is no collection."""
+    try:
+        held = scan_collection(df.sparkSession, location, format)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return df
+    return df.join(held.select(key).distinct(), key, "left_anti")
+
+
 def overwrite_collection(df: DataFrame, location: str, format: str = "parquet") -> None:
     """Replace a collection in full, also with an empty result."""
     df.write.mode("overwrite").format(format).save(location)
