@@ -12,8 +12,8 @@ from tickerpulse.operators import quotes as QT
 from tickerpulse.operators import replay as RP
 from tickerpulse.operators import timeseries as TS
 from tickerpulse.plans import queries
-from tickerpulse.streaming.merge import merge_latest
-from tickerpulse.streaming.tables import VersionedTable
+from tickerpulse.streaming.changes import read_latest
+from tickerpulse.streaming.merge import merge_latest, source_stream
 
 POST = (
     "id string, file_name string, title string, author string, score long, comments long, created_utc double, "
@@ -40,18 +40,18 @@ def test_hot_listing_keeps_posts_that_still_rank(spark, rival, daily):
 
 
 def test_merge_counts_files_and_loses_no_part_of_one(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "current"))
+    source, table = str(tmp_path / "source"), str(tmp_path / "current")
+    schema = "id string, price double, fetched_at timestamp, file_id int, file_name string"
     at, later = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
     batches = [
         [("a", 1.0, at, 9, "f1")], [("b", 2.0, at, 9, "f1")], [("a", 3.0, at, 3, "f1")], [("a", 4.0, later, 5, "f2")],
         [("a", 5.0, at, 1, "f0")],
     ]
     seen = []
-    for n, rows in enumerate(batches):
-        batch = spark.createDataFrame(rows, "id string, price double, fetched_at timestamp, file_id int, file_name string")
-        for _ in range(2 if n == 2 else 1):
-            merge_latest(table, batch, n, ["id"], ["price", "fetched_at"], "file_id")
-        seen.append({r.id: (r.price, r.n_fetches) for r in table.read().collect()})
+    for rows in batches:
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(source)
+        merge_latest(source_stream(spark, source, schema), ["id"], ["price", "fetched_at"], "file_id", table, f"{table}_state")
+        seen.append({r.id: (r.price, r.n_fetches) for r in read_latest(spark, table, ["id"]).collect()})
     assert seen[1] == {"a": (1.0, 1), "b": (2.0, 1)}
     assert seen[2]["a"] == (3.0, 1) and seen[3]["a"] == (4.0, 2) and seen[4]["a"] == (4.0, 3)
 

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from tickerpulse import schemas as S
+from tickerpulse.streaming import changes as CH
 from tickerpulse.streaming import cycle as CY
 from tickerpulse.streaming import landing as LD
 from tickerpulse.streaming import merge as M
@@ -98,6 +99,20 @@ def test_merge_keeps_newest_fetch_when_older_arrives_late(spark, tmp_path):
     assert [tuple(r) for r in got] == [("1", 50, 2)]
 
 
+def test_a_batch_writes_the_keys_it_changes(spark, tmp_path):
+    src, table, ckpt = str(tmp_path / "src"), str(tmp_path / "t"), str(tmp_path / "ckpt")
+    written = []
+    for day, ids in ((1, range(50)), (2, range(3)), (3, (7, 90))):
+        _append(spark, src, [_row(i, f"twitter_2024060{day}_000000.json", day) for i in ids])
+        M.merge_tweets_stream(spark, M.source_stream(spark, src, TWEET_STREAM), table, ckpt)
+        written.append(spark.read.parquet(f"{table}/changes").count() - sum(written))
+        if day == 2:
+            CH.compact(spark, table, M.RECORD_KEYS)
+    assert written == [50, 3, 2]
+    got = {r.id: (r.retweets, r.n_fetches) for r in M.read_current(spark, table, ["id", "retweets", "n_fetches"]).collect()}
+    assert len(got) == 51 and (got["0"], got["7"], got["8"], got["90"]) == ((2, 2), (3, 2), (1, 1), (3, 1))
+
+
 def test_refresh_equals_full_job(spark, tmp_path):
     src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     batches = [[_row(1, "a_20240601_000000.json", 20), _row(2, "a_20240601_000000.json", 5)],
@@ -120,7 +135,7 @@ def test_hashtag_counts_count_each_tweet_once_across_restarts(spark, tmp_path):
     run()
     _append(spark, src, [_row(1, "f_20240602_000000.json", 3)])  # a refetch of tweet 1
     run()
-    got = W.read_keyed(spark, table).select("hashtag", "tweets").collect()
+    got = W.read_hashtag_counts(spark, table).select("hashtag", "tweets").collect()
     assert [tuple(r) for r in got] == [("a", 2)]
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,18 +64,22 @@ def bar_quality_report(current_bars: DataFrame) -> DataFrame:
     return current_bars.select("symbol", "date", codes.alias("issues")).filter(F.size("issues") > 0)
 
 
-def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
+def conform_schema(df: DataFrame, schema: StructType, record: str | None = None) -> DataFrame:
     """Give records the declared fields and types.
 
     Each declared field is read with ``try_cast`` (unreadable values become
-    null instead of failing the job); a declared field the input lacks is
-    added as a typed null; columns outside the schema are kept after the
-    declared ones.
+    null instead of failing the job).  A field that is no column is read from
+    the VARIANT column ``record`` if one is named, and is a typed null
+    otherwise.  Columns outside the schema are kept after the declared ones.
     """
     present = set(df.columns)
-    declared = [
-        (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields
-    ]
+
+    def read(field) -> Column:
+        if field.name in present:
+            return F.col(field.name).try_cast(field.dataType)
+        if record is not None:
+            return F.try_variant_get(record, f"$['{field.name}']", field.dataType.simpleString())
+        return F.lit(None).cast(field.dataType)
+
     extra = [c for c in df.columns if c not in set(schema.fieldNames())]
-    return df.select(*declared, *extra)
+    return df.select(*[read(f).alias(f.name) for f in schema.fields], *extra)

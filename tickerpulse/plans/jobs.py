@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.operators import backfill as BF
+from tickerpulse.operators import documents as DO
 from tickerpulse.operators import posts as P
 from tickerpulse.operators import quality as Q
 from tickerpulse.operators import quotes as QT
@@ -78,3 +79,18 @@ def load_collector_files(collector_files: DataFrame, store: str) -> None:
         append_collection(SA.file_records(files, fields, place=True), location)
     quarantine = f"{store}/quarantine"
     append_collection(SA.damaged_files(only_new(collector_files, quarantine, "file_id")), quarantine)
+
+
+def import_document_store(spark: SparkSession, lines: DataFrame, store: str) -> None:
+    """Replace the tables made from an export of the old document store (line_id, collection, doc).
+
+    ``<store>/raw`` holds every document as a VARIANT record,
+    ``<store>/twitter`` and ``<store>/reddit`` the typed tweets and posts,
+    and ``<store>/quarantine`` the lines that are no JSON object.
+    """
+    records, rejects = DO.read_export(lines)
+    overwrite_collection(records, f"{store}/raw")
+    overwrite_collection(rejects, f"{store}/quarantine")
+    raw = spark.read.parquet(f"{store}/raw")
+    overwrite_collection(DO.typed_tweets(raw), f"{store}/{DO.TWEETS}")
+    overwrite_collection(DO.typed_posts(raw), f"{store}/{DO.POSTS}")

@@ -17,6 +17,7 @@ from tickerpulse.functions import fetch_stamp, snapshot_name
 from tickerpulse.operators import approx as AP
 from tickerpulse.operators import calendar as CAL
 from tickerpulse.operators import correlation as CO
+from tickerpulse.operators import documents as DO
 from tickerpulse.operators import graph as G
 from tickerpulse.operators import landing as L
 from tickerpulse.operators import marts as MA
@@ -573,3 +574,16 @@ def collector_file_salvage(spark: SparkSession, base_dir: str) -> DataFrame:
     jobs.load_collector_files(_table(spark, base_dir, "collector_files"), store)
     own = ["file_id", "pos", "folder", "file_name", "complete"]
     return SA.typed_history(spark.read.parquet(f"{store}/twitter"), spark.read.parquet(f"{store}/reddit"), own)
+
+
+def document_store_import(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Import the old document store's export into typed tables and return their tweets and posts."""
+    store = warehouse_dir(spark, "document_store", base_dir)
+    jobs.import_document_store(spark, _table(spark, base_dir, "store_export"), store)
+    return DO.store_history(spark.read.parquet(f"{store}/{DO.TWEETS}"), spark.read.parquet(f"{store}/{DO.POSTS}"))
+
+
+def store_field_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every field that documents of the old store have, with its types and how many documents have it."""
+    records, _ = DO.read_export(_table(spark, base_dir, "store_export"))
+    return DO.field_catalogue(records)

@@ -1,22 +1,21 @@
 """Keyed tables kept current from streams of raw records.
 
-Each micro-batch is reduced to one candidate per key first (a hash
-aggregation inside the batch), then merged with the stored table: the
-stored row and the candidate compete under the same rule as the batch
-"latest version" operators, so a file that lands days late can never
-overwrite a newer fetch.  Each row keeps the hashes of the file names that
-carried its key, from which fetches are counted; so a file may come in
-several batches, land again or be replayed, and nothing is lost or counted
-twice.
-
-The merge writes a complete new version per micro-batch
-(:class:`~tickerpulse.streaming.tables.VersionedTable`); on a table format
-with ``MERGE INTO`` the same per-batch candidates would be merged in place.
+A streaming aggregation keeps one record per key in its state: stored and
+arriving records compete under the same rule as the batch "latest version"
+operators, so a file that lands days late never overwrites a newer fetch.
+The state also holds the hashes of the file names that carried the key,
+from which fetches are counted; so a file may come in several batches, land
+again or be replayed, and nothing is lost or counted twice.
+
+Each micro-batch writes the rows of the keys it touched
+(:mod:`tickerpulse.streaming.changes`).  For state beyond the executors'
+memory, set ``spark.sql.streaming.stateStore.providerClass`` to Spark's
+RocksDB provider.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,60 +24,23 @@ from pyspark.sql.types import StructType
 
 from tickerpulse.operators import quotes as QT
 from tickerpulse.operators import versions as V
-from tickerpulse.streaming.tables import BatchLog, VersionedTable, fetch_order, run_available
-
-
-def merge_latest(
-    table: VersionedTable,
-    batch: DataFrame,
-    batch_id: int,
-    keys: Sequence[str],
-    values: Sequence[str],
-    tie: str,
-) -> None:
-    """Merge a batch of typed records into the current-version table.
-
-    ``batch`` holds ``keys``, ``values`` (including ``fetched_at``), ``tie``
-    and ``file_name``.  The stored row is replaced only by a newer fetch, or
-    an equal one with a smaller ``tie``; ``n_fetches`` counts the distinct
-    files that carried the key.
-    """
-    columns = [*keys, *dict.fromkeys([*values, tie]), "files"]
-    record = F.struct(*columns[len(keys) : -1])
-
-    def newest(rows: DataFrame, files) -> DataFrame:
-        best = rows.groupBy(*keys).agg(F.min_by(record, fetch_order("fetched_at", tie)).alias("r"), files.alias("files"))
-        return best.select(*keys, "r.*", "files")
-
-    fresh = newest(batch.withColumn("file", F.xxhash64("file_name")), F.collect_set("file"))
-    old = table.read(before=batch_id)
-    both = fresh if old is None else old.select(*columns).unionByName(fresh)
-    merged = newest(both, F.array_distinct(F.flatten(F.collect_list("files"))))
-    table.write(merged.withColumn("n_fetches", F.size("files").cast("long")), batch_id)
+from tickerpulse.streaming.changes import log_changes, read_latest
+from tickerpulse.streaming.tables import BatchLog, fetch_order, run_available
 
+BAR_KEYS, RECORD_KEYS = ("symbol", "date"), ("id",)
 
-def _merge_stream(
-    spark: SparkSession,
-    source: DataFrame,
-    typed: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    values: Sequence[str],
-    tie: str,
-    table: str,
-    checkpoint: str,
-    extra: Callable[[DataFrame, int], None] | None = None,
-) -> StreamingQuery:
-    t = VersionedTable(spark, f"{table}/current")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds several writes; keep it rather than re-read its files.
-        batch.persist()
-        if extra is not None:
-            extra(batch, batch_id)
-        merge_latest(t, typed(batch), batch_id, keys, values, tie)
-        batch.unpersist()
+def merge_latest(records: DataFrame, keys: Sequence[str], values: Sequence[str], tie: str, table: str, checkpoint: str) -> StreamingQuery:
+    """Keep the newest record per key of a stream of typed records in ``table``.
 
-    return run_available(source.writeStream.foreachBatch(write), checkpoint)
+    ``records`` holds ``keys``, ``values`` (including ``fetched_at``), ``tie``
+    and ``file_name``.  A record is replaced only by a newer fetch, or an
+    equal one with a smaller ``tie``; ``n_fetches`` counts the distinct files
+    that carried the key.
+    """
+    best = F.min_by(F.struct(*values), fetch_order("fetched_at", tie))
+    current = records.groupBy(*keys).agg(best.alias("r"), F.collect_set(F.xxhash64("file_name")).alias("files"))
+    return log_changes(current.select(*keys, "r.*", F.size("files").cast("long").alias("n_fetches")), table, checkpoint)
 
 
 BAR_VALUES = ("open", "high", "low", "close", "volume", "fetched_at")
@@ -99,14 +61,9 @@ def merge_bars_stream(
 
     Malformed and missing-series files go to ``quarantine`` with their status.
     """
-    bad = BatchLog(spark, quarantine)
-
-    def rejects(batch: DataFrame, batch_id: int) -> None:
-        bad.write(QT.quote_rejects(batch), batch_id)
-
-    return _merge_stream(
-        spark, source, _clean_bars, ["symbol", "date"], BAR_VALUES, "file_id", table, checkpoint, rejects
-    )
+    rejects = QT.quote_rejects(source).writeStream.format("parquet").option("path", quarantine)
+    run_available(rejects, f"{checkpoint}/quarantine")
+    return merge_latest(_clean_bars(source), BAR_KEYS, [*BAR_VALUES, "file_id"], "file_id", table, f"{checkpoint}/bars")
 
 
 TWEET_VALUES = ("text", "author_id", "created_ts", "retweets", "likes", "lang", "is_retweet", "fetched_at")
@@ -115,17 +72,17 @@ POST_VALUES = ("title", "author", "score", "comments", "created_ts", "url", "sel
 
 def merge_tweets_stream(spark: SparkSession, source: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Upsert arriving raw tweet records into a current-tweet table keyed by id."""
-    return _merge_stream(spark, source, V.tweet_versions, ["id"], TWEET_VALUES, "file_name", table, checkpoint)
+    return merge_latest(V.tweet_versions(source), RECORD_KEYS, TWEET_VALUES, "file_name", table, checkpoint)
 
 
 def merge_posts_stream(spark: SparkSession, source: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Upsert arriving raw post records into a current-post table keyed by id."""
-    return _merge_stream(spark, source, V.post_versions, ["id"], POST_VALUES, "file_name", table, checkpoint)
+    return merge_latest(V.post_versions(source), RECORD_KEYS, POST_VALUES, "file_name", table, checkpoint)
 
 
 def read_current(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame | None:
-    """The newest complete version of a merged table."""
-    df = VersionedTable(spark, f"{table}/current").read()
+    """The current rows of a merged table."""
+    df = read_latest(spark, table, BAR_KEYS if "date" in columns else RECORD_KEYS)
     return None if df is None else df.select(*columns)
 
 
@@ -143,26 +100,15 @@ def post_threshold_alerts(
     alert, so the table converges to the first crossing whatever the
     arrival order; replays and restarts add nothing twice.
     """
-    alerts = VersionedTable(spark, table)
+    passed = V.post_versions(source).filter((F.col("score") > score_above) | (F.col("comments") > comments_above))
     cols = ("subreddit", "score", "comments", "fetched_at", "file_name")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        typed = V.post_versions(batch).filter(
-            (F.col("score") > score_above) | (F.col("comments") > comments_above)
-        )
-        first = F.struct(F.col("fetched_at"), F.col("file_name"))
-        cand = typed.groupBy("id").agg(F.min_by(F.struct(*cols), first).alias("r"))
-        cand = cand.select("id", *[F.col(f"r.{c}").alias(c) for c in cols])
-        old = alerts.read(before=batch_id)
-        both = cand if old is None else old.unionByName(cand)
-        merged = both.groupBy("id").agg(F.min_by(F.struct(*cols), first).alias("r"))
-        alerts.write(merged.select("id", *[F.col(f"r.{c}").alias(c) for c in cols]), batch_id)
-
-    return run_available(source.writeStream.foreachBatch(write), checkpoint)
+    first = passed.groupBy("id").agg(F.min_by(F.struct(*cols), F.struct("fetched_at", "file_name")).alias("r"))
+    return log_changes(first.select("id", "r.*"), table, checkpoint)
 
 
 def read_alerts(spark: SparkSession, table: str) -> DataFrame | None:
-    df = VersionedTable(spark, table).read()
+    """The alerts raised so far, one per post."""
+    df = read_latest(spark, table, RECORD_KEYS)
     if df is None:
         return None
     return df.select("id", "subreddit", F.col("fetched_at").alias("alert_fetched_at"), "score", "comments")

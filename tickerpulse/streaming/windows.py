@@ -2,15 +2,13 @@
 
 Late records must still count, however late, so no watermark bounds the
 state: distinct counting keeps the (window, key) pairs already seen in the
-checkpointed state store, and aggregates are emitted in update mode and
-merged into a keyed result table.  Each window's distinct sets only ever
+checkpointed state store, and each micro-batch writes the aggregates that it
+changed.  Each window's distinct sets only ever
 hold the tweets created in that hour.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +17,7 @@ from tickerpulse.functions import extract_hashtags, lower_tags, parse_timestamp
 from tickerpulse.operators import sentiment as SE
 from tickerpulse.operators import versions as V
 from tickerpulse.session import materialize
+from tickerpulse.streaming.changes import log_changes, read_latest
 from tickerpulse.streaming.tables import VersionedTable, fetch_order, run_available
 
 
@@ -29,21 +28,6 @@ def _hourly(raw_tweets: DataFrame) -> DataFrame:
     )
 
 
-def upsert_latest(table: VersionedTable, keys: Sequence[str]):
-    """A ``foreachBatch`` writer for update-mode aggregates: batch rows replace stored ones."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        old = table.read(before=batch_id)
-        fresh = batch.withColumn("_new", F.lit(1))
-        if old is not None:
-            fresh = old.withColumn("_new", F.lit(0)).unionByName(fresh)
-        vals = [c for c in batch.columns if c not in keys]
-        merged = fresh.groupBy(*keys).agg(F.max_by(F.struct(*vals), F.col("_new")).alias("r"))
-        table.write(merged.select(*keys, *[F.col(f"r.{v}").alias(v) for v in vals]), batch_id)
-
-    return write
-
-
 def hashtag_counts(spark: SparkSession, raw_tweets: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Distinct tweets per UTC hour of creation and lower-cased hashtag.
 
@@ -58,10 +42,12 @@ def hashtag_counts(spark: SparkSession, raw_tweets: DataFrame, table: str, check
         .groupBy("window_start", "hashtag")
         .agg(F.count(F.lit(1)).alias("tweets"))
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        upsert_latest(VersionedTable(spark, table), ["window_start", "hashtag"])
-    )
-    return run_available(writer, checkpoint)
+    return log_changes(counts, table, checkpoint)
+
+
+def read_hashtag_counts(spark: SparkSession, table: str) -> DataFrame | None:
+    """(window_start, hashtag, tweets) as counted so far."""
+    return read_latest(spark, table, ["window_start", "hashtag"])
 
 
 def tweet_rate(spark: SparkSession, raw_tweets: DataFrame, table: str, checkpoint: str) -> None:
@@ -73,12 +59,7 @@ def tweet_rate(spark: SparkSession, raw_tweets: DataFrame, table: str, checkpoin
     """
     hourly = _hourly(raw_tweets)
     records = hourly.groupBy("window_start").agg(F.count(F.lit(1)).alias("records"))
-    run_available(
-        records.writeStream.outputMode("update").foreachBatch(
-            upsert_latest(VersionedTable(spark, f"{table}/records"), ["window_start"])
-        ),
-        f"{checkpoint}/records",
-    )
+    log_changes(records, f"{table}/records", f"{checkpoint}/records")
     keyed = hourly.select(
         "window_start",
         F.explode(
@@ -93,19 +74,14 @@ def tweet_rate(spark: SparkSession, raw_tweets: DataFrame, table: str, checkpoin
         .groupBy("window_start", "measure")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    run_available(
-        distinct.writeStream.outputMode("update").foreachBatch(
-            upsert_latest(VersionedTable(spark, f"{table}/distinct"), ["window_start", "measure"])
-        ),
-        f"{checkpoint}/distinct",
-    )
+    log_changes(distinct, f"{table}/distinct", f"{checkpoint}/distinct")
 
 
 def read_tweet_rate(spark: SparkSession, table: str) -> DataFrame | None:
-    records = VersionedTable(spark, f"{table}/records").read()
+    records = read_latest(spark, f"{table}/records", ["window_start"])
     if records is None:
         return None
-    distinct = VersionedTable(spark, f"{table}/distinct").read()
+    distinct = read_latest(spark, f"{table}/distinct", ["window_start", "measure"])
     pivot = distinct.groupBy("window_start").agg(
         F.sum(F.when(F.col("measure") == "tweets", F.col("n"))).alias("tweets"),
         F.sum(F.when(F.col("measure") == "authors", F.col("n"))).alias("authors"),
@@ -183,7 +159,3 @@ def read_sentiment_windows(spark: SparkSession, table: str) -> DataFrame | None:
     if df is None:
         return None
     return df.select("window_start", "tweets", (F.col("total") / F.col("tweets")).alias("mean_sentiment"))
-
-
-def read_keyed(spark: SparkSession, table: str) -> DataFrame | None:
-    return VersionedTable(spark, table).read()
