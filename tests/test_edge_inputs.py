@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 
 from tickerpulse.functions import parse_price, parse_trade_date
+from tickerpulse.operators import posts as P
 from tickerpulse.operators import quality as Q
 from tickerpulse.operators import quotes as QT
 from tickerpulse.operators import replay as RP
 from tickerpulse.operators import timeseries as TS
+from tickerpulse.operators import tweets as TW
 from tickerpulse.plans import queries
 from tickerpulse.streaming.changes import read_latest
 from tickerpulse.streaming.merge import merge_latest, source_stream
@@ -58,7 +61,7 @@ def test_merge_counts_files_and_loses_no_part_of_one(spark, tmp_path):
 
 def test_white_space_of_any_kind_is_blank(spark):
     schema = "id string, text string, created_at string, public_metrics struct<retweet_count: long, like_count: long>, lang string, file_name string"
-    rows = [("1", "\n\t", "2024-01-01T00:00:00Z", (1, 1), "es", "f"), ("2", "hola", "2024-01-01T00:00:00Z", (1, 1), "\t", "f")]
+    rows = [("1", "\n\t\u3000\u00a0", "2024-01-01T00:00:00Z", (1, 1), "es", "f"), ("2", "hola", "2024-01-01T00:00:00Z", (1, 1), "\t", "f")]
     got = {r.id: r.reason for r in Q.quarantine_bad_tweets(spark.createDataFrame(rows, schema)).collect()}
     assert got == {"1": "no_text", "2": "no_lang"}
 
@@ -102,3 +105,29 @@ def test_unused_columns_are_not_read(spark, data_root, name, unread):
     plan = getattr(queries, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     reads = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert reads and not any(f"{unread}:" in line.split("ReadSchema")[1] for line in reads)
+
+
+def test_search_of_records_without_retweet_flag(spark):
+    rows = spark.createDataFrame([("1", "hola #sp500", "es"), ("2", "hola #SP5000", "es")], "id string, text string, lang string")
+    assert [r.id for r in TW.search_tweets(rows).collect()] == ["1"]
+
+
+def test_post_projection_keeps_the_saved_fields(spark):
+    listing = spark.createDataFrame([("a", "t", None, 5, 7, 1.5, "u", "", "x", 9)], "id string, title string, author string, score long, "
+                                    "num_comments long, created_utc double, url string, selftext string, subreddit string, ups int")
+    row = P.project_posts(listing).first()
+    assert row.asDict() == {
+        "id": "a", "title": "t", "author": "None", "score": 5, "comments": 7, "created_utc": 1.5, "url": "u", "selftext": "", "subreddit": "x",
+    }
+
+
+def test_times_without_zone_are_utc(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
+    try:
+        rows = spark.sql("SELECT timestamp'2024-01-01 08:00:00Z' AS created_ts")
+        assert TW.filter_recent(rows, dt.datetime(2024, 1, 1, 9), days=1).count() == 1
+        assert TW.filter_recent(rows, dt.datetime(2024, 1, 1, 8), days=1).count() == 0
+    finally:
+        monkeypatch.undo()
+        time.tzset()

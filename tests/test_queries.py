@@ -28,7 +28,7 @@ BATCH_QUERIES = [
     "archive_raw_by_month", "hashtag_communities", "compact_series", "symbol_sentiment_daily",
     "post_cashtag_mentions_daily", "symbol_sentiment_correlation", "bar_revision_impact",
     "symbol_performance", "market_social_mart", "morning_forecast_inputs", "quote_snapshot_archive",
-    "collector_file_salvage", "document_store_import", "store_field_catalogue",
+    "collector_file_salvage", "document_store_import", "store_field_catalogue", "saved_search_digest",
 ]
 
 _CONNECTIONS: dict = {}

@@ -15,6 +15,7 @@ from tickerpulse.functions.columns import (
     extract_hashtags,
     fetch_stamp,
     format_timestamp,
+    instant,
     lower_tags,
     normalize_lang,
     parse_price,
@@ -35,6 +36,7 @@ __all__ = [
     "extract_hashtags",
     "fetch_stamp",
     "format_timestamp",
+    "instant",
     "lower_tags",
     "nfc",
     "normalize_lang",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -99,6 +101,11 @@ def normalize_lang(c: Column | str) -> Column:
     return F.coalesce(F.nullif(F.lower(F.trim(_col(c))), F.lit("")), F.lit("unknown"))
 
 
+def instant(at: dt.datetime) -> Column:
+    """A fixed instant; a time without a zone is UTC, whatever the machine's own zone."""
+    return F.lit(at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc))
+
+
 def format_timestamp(c: Column | str) -> Column:
     """Instant to 'yyyy-MM-dd HH:mm:ss+00:00' text in the session zone."""
     return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ssxxx")

@@ -10,7 +10,7 @@ from tickerpulse.functions import parse_timestamp, subreddit_from_file_name
 
 
 def _blank(c: str):
-    return F.col(c).isNull() | F.col(c).rlike(r"^\s*$")
+    return F.col(c).isNull() | F.col(c).rlike(r"(?U)^\s*$")
 
 
 def quarantine_bad_tweets(raw_tweets: DataFrame) -> DataFrame:

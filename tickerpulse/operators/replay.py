@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerpulse.functions import format_timestamp
+from tickerpulse.functions import format_timestamp, instant
 from tickerpulse.operators.tweets import cap_search_results, filter_recent, search_tweets
 
 
@@ -179,7 +179,7 @@ def hot_posts(
     subreddit (ties by id).
     """
     wanted = [s.lower() for s in subreddits]
-    at = F.lit(as_of)
+    at = instant(as_of)
     recs = post_records.withColumn("sub", F.lower("subreddit")).filter(
         F.col("sub").isin(wanted) & F.col("fetched_at").isNotNull() & (F.col("fetched_at") <= at)
     )

@@ -27,6 +27,7 @@ from tickerpulse.operators import quality as Q
 from tickerpulse.operators import quotes as QT
 from tickerpulse.operators import replay as RP
 from tickerpulse.operators import salvage as SA
+from tickerpulse.operators import search as SR
 from tickerpulse.operators import sentiment as SE
 from tickerpulse.operators import social as SO
 from tickerpulse.operators import timeseries as TS
@@ -565,6 +566,18 @@ def quote_snapshot_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     return AR.quote_archive_summary(AR.read_quote_archive(spark, location))
 
 
+# --- searches ---------------------------------------------------------------------------------
+
+
+def saved_search_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per saved search and day: how many tweets and posts matched, and the most retweeted match."""
+    location = warehouse_dir(spark, "search_index", base_dir)
+    tweets = _tweets(spark, base_dir, "text", "created_ts", "lang", "is_retweet", "retweets")
+    SR.write_index(SR.postings(tweets, _posts(spark, base_dir, "title", "selftext", "created_ts")), location)
+    found = SR.search_matches(spark.read.parquet(location), _table(spark, base_dir, "saved_searches"))
+    return SR.search_digest(found)
+
+
 # --- older sources -------------------------------------------------------------------------
 
 
