@@ -125,6 +125,28 @@ def test_refresh_equals_full_job(spark, tmp_path):
     assert sorted(map(str, spark.read.parquet(out).collect())) == sorted(map(str, full.collect()))
 
 
+def test_changed_rules_rebuild_once(spark, tmp_path):
+    src, store = str(tmp_path / "src"), str(tmp_path / "store")
+    assert R.read_refreshed(spark, store) is None
+
+    def refresh(above: int) -> list[str]:
+        rules = {"lang": "es", "retweets_above": above}
+        R.refresh_under_rules(spark, src, spark.read.parquet(src).schema, TW.tweets_pipeline, rules, store)
+        return sorted(r.id for r in R.read_refreshed(spark, store).collect())
+
+    def batches() -> dict[str, int]:
+        return {rules: len(os.listdir(f"{store}/{rules}/checkpoint/commits")) // 2 for rules in os.listdir(store) if rules.startswith("rules=")}
+
+    _append(spark, src, [_row(1, "a_20240601_000000.json", 20), _row(2, "a_20240601_000000.json", 7)])
+    assert refresh(10) == ["1"]
+    _append(spark, src, [_row(3, "a_20240602_000000.json", 8), _row(4, "a_20240602_000000.json", 30)])
+    assert refresh(10) == ["1", "4"] and sorted(batches().values()) == [2]
+    assert refresh(5) == ["1", "2", "3", "4"] and sorted(batches().values()) == [1, 2]
+    assert refresh(5) == ["1", "2", "3", "4"] and sorted(batches().values()) == [1, 2]
+    _append(spark, src, [_row(5, "a_20240603_000000.json", 6)])
+    assert refresh(5) == ["1", "2", "3", "4", "5"] and refresh(10) == ["1", "4"]
+
+
 def test_hashtag_counts_count_each_tweet_once_across_restarts(spark, tmp_path):
     src, table, ckpt = str(tmp_path / "src"), str(tmp_path / "t"), str(tmp_path / "ckpt")
 
