@@ -52,3 +52,12 @@ def test_tweet_sentiment_combines_words_before_shuffle(spark, sf001):
     node = int(partial.group(1))
     tree = p.split("\n\n")[0]
     assert re.search(rf"Exchange \({node + 1}\)\n\s*\+- HashAggregate \({node}\)", tree)
+
+
+def test_quote_responses_are_read_once(spark, sf001):
+    for query in (Q.weekly_bars, Q.daily_returns, Q.bars_latest_version):
+        assert len(re.findall(r"^ReadSchema: .*\bbody\b", plan(query(spark, sf001)), re.M)) == 1
+
+
+def test_sentiment_per_day_reads_no_authors(spark, sf001):
+    assert "author_id" not in plan(Q.sentiment_ewma(spark, sf001))

@@ -50,21 +50,27 @@ def latest_per_key(
     return newest.join(fetches, list(keys))
 
 
-def bars_latest_version(bars: DataFrame) -> DataFrame:
+BAR_VERSION_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "volume", "file_id", "fetched_at", "n_fetches")
+
+
+def bars_latest_version(bars: DataFrame, columns: Sequence[str] = BAR_VERSION_COLUMNS) -> DataFrame:
     """One current bar per (symbol, date) from the newest fetch.
 
     Input: bars with ``file_id``, ``file_name`` and ``fetched_at``.  The
     symbol is trimmed and upper-cased; bars with a null symbol or date are
     dropped; ties on the fetch stamp go to the smallest file_id; null leaves
-    of the chosen bar stay null.
+    of the chosen bar stay null.  Bars are narrow, so fetches are counted in
+    the same aggregation, and only if ``columns`` has ``n_fetches``.
     """
     clean = bars.withColumn("symbol", F.upper(F.trim("symbol"))).filter(
         F.col("symbol").isNotNull() & F.col("date").isNotNull()
     )
-    values = ["open", "high", "low", "close", "volume", "file_id", "fetched_at"]
-    return latest_per_key(clean, ["symbol", "date"], values, tie="file_id").select(
-        "symbol", "date", "open", "high", "low", "close", "volume", "file_id", "fetched_at", "n_fetches"
-    )
+    values = [c for c in columns if c not in ("symbol", "date", "n_fetches")]
+    found = [F.min_by(F.struct(*values), _newest_first_key("fetched_at", "file_id")).alias("_v")]
+    if "n_fetches" in columns:
+        found.append(F.count_distinct("file_name").alias("n_fetches"))
+    current = clean.groupBy("symbol", "date").agg(*found)
+    return current.select(*[F.col("_v")[c].alias(c) if c in values else c for c in columns])
 
 
 TWEET_VERSION_COLUMNS = (

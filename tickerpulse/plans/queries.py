@@ -106,6 +106,11 @@ def bars_latest_version(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.bars_latest_version(QT.bars_with_fetch(_table(spark, base_dir, "quote_files")))
 
 
+def _bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current bars without the account of their fetches, from one pass over the responses."""
+    return V.bars_latest_version(QT.bars_with_fetch(_table(spark, base_dir, "quote_files")), QT.BAR_COLUMNS)
+
+
 def tweets_latest_version(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current record per tweet id; the base of the social analytics."""
     return V.tweets_latest_version(_table(spark, base_dir, "raw_tweets"))
@@ -133,7 +138,7 @@ def post_engagement_growth(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bar_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current bars with missing or inconsistent values."""
-    return Q.bar_quality_report(bars_latest_version(spark, base_dir))
+    return Q.bar_quality_report(_bars(spark, base_dir))
 
 
 # --- market time series ------------------------------------------------------
@@ -141,12 +146,12 @@ def bar_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Close-to-close daily return per symbol over current bars."""
-    return TS.daily_returns(bars_latest_version(spark, base_dir))
+    return TS.daily_returns(_bars(spark, base_dir))
 
 
 def moving_averages(spark: SparkSession, base_dir: str) -> DataFrame:
     """20- and 50-day simple moving averages of close."""
-    return TS.moving_averages(bars_latest_version(spark, base_dir))
+    return TS.moving_averages(_bars(spark, base_dir))
 
 
 def rolling_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,29 +161,29 @@ def rolling_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weekly_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current daily bars resampled into Monday-based weeks."""
-    return TS.resample_bars(bars_latest_version(spark, base_dir), "week")
+    return TS.resample_bars(_bars(spark, base_dir), "week")
 
 
 def monthly_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current daily bars resampled into calendar months."""
-    return TS.resample_bars(bars_latest_version(spark, base_dir), "month")
+    return TS.resample_bars(_bars(spark, base_dir), "month")
 
 
 def volume_spikes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days with volume above three times the trailing 20-day mean."""
-    return TS.volume_spikes(bars_latest_version(spark, base_dir))
+    return TS.volume_spikes(_bars(spark, base_dir))
 
 
 def quote_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trading days missing from each symbol's history, against the SPY calendar."""
-    return TS.quote_coverage_gaps(bars_latest_version(spark, base_dir))
+    return TS.quote_coverage_gaps(_materialized_bars(spark, base_dir))
 
 
 def symbol_universe(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalogue of every fetched symbol."""
     files = _table(spark, base_dir, "quote_files")
     validated = QT.validate_quote_payloads(files).withColumn("fetched_at", fetch_stamp("file_name"))
-    return TS.symbol_universe(validated, bars_latest_version(spark, base_dir))
+    return TS.symbol_universe(validated, _bars(spark, base_dir))
 
 
 # --- landing accounting --------------------------------------------------------
@@ -281,8 +286,9 @@ def post_lexicon_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     return scores.select("id", "matched", "sentiment")
 
 
-def _scores(spark: SparkSession, base_dir: str):
-    tweets = _tweets(spark, base_dir, "text", "lang", "created_ts", "author_id", "retweets", "likes", "is_retweet")
+def _scores(spark: SparkSession, base_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """Current tweets with their text, language, time and the named columns, and their sentiment."""
+    tweets = _tweets(spark, base_dir, "text", "lang", "created_ts", *columns)
     lexicon = _table(spark, base_dir, "sentiment_lexicon")
     return tweets, SE.tweet_lexicon_sentiment(tweets, lexicon)
 
@@ -321,7 +327,7 @@ def label_consensus(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _spy_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
-    return TS.trading_calendar(bars_latest_version(spark, base_dir))
+    return TS.trading_calendar(_bars(spark, base_dir))
 
 
 def align_posts_to_trading_day(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -340,7 +346,7 @@ def _materialized_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     computed once, written under the shared checkpoint folder, and re-read
     rather than recomputed per use.
     """
-    return materialize(bars_latest_version(spark, base_dir), "current_bars")
+    return materialize(_bars(spark, base_dir), "current_bars")
 
 
 def market_sentiment_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -352,7 +358,7 @@ def market_sentiment_correlation(spark: SparkSession, base_dir: str) -> DataFram
 
 def return_correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairwise correlation of daily returns between symbols with 30 common days."""
-    return CO.return_correlation_matrix(daily_returns(spark, base_dir))
+    return CO.return_correlation_matrix(TS.daily_returns(_materialized_bars(spark, base_dir)))
 
 
 # --- approximate aggregates and samples --------------------------------------------
@@ -480,7 +486,7 @@ def return_direction_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def compact_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """The last 100 current bars of every symbol."""
-    return QT.compact_series(bars_latest_version(spark, base_dir)).select(*QT.BAR_COLUMNS)
+    return QT.compact_series(_bars(spark, base_dir)).select(*QT.BAR_COLUMNS)
 
 
 def weekly_distinct_authors(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -490,7 +496,7 @@ def weekly_distinct_authors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def symbol_sentiment_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tweets, authors and mean sentiment per cashtag symbol and trading day."""
-    tweets, scores = _scores(spark, base_dir)
+    tweets, scores = _scores(spark, base_dir, "author_id")
     return SO.symbol_sentiment_daily(tweets.filter(F.col("created_ts").isNotNull()), scores, _spy_calendar(spark, base_dir))
 
 
@@ -501,7 +507,7 @@ def post_cashtag_mentions_daily(spark: SparkSession, base_dir: str) -> DataFrame
 
 def symbol_sentiment_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Correlation of each symbol's return with the sentiment of tweets naming its cashtag, 0 to 3 days earlier."""
-    tweets, scores = _scores(spark, base_dir)
+    tweets, scores = _scores(spark, base_dir, "author_id")
     bars = _materialized_bars(spark, base_dir)
     calendar = TS.trading_calendar(bars)
     per_symbol = SO.symbol_sentiment_daily(tweets.filter(F.col("created_ts").isNotNull()), scores, calendar)
