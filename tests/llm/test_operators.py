@@ -293,4 +293,4 @@ def test_article_text_of_templated_pages(spark):
 def test_layout_classes_do_not_hide_the_article():
     # A made-up page.
     page = "<html class='menu'><body class='has-sidebar'><main id='nav'><article class='post comments-open'><p>A</p><div class=share>no</div></article></main></body>"
-    assert [text for _, text in PT.blocks(page)] == ["A"]
+    assert PT.fill_of_main_slot(page, set(), {}) == "A"

@@ -2,113 +2,41 @@
 
 Pages of one host are mostly made from one template.  Every element and
 every block of text of a page is a token; tokens that occur equally often in
-the same pages of a host form an equivalence class.  Classes that most pages
-of the host have make up its template: their elements nest into a skeleton
-with slots, and their text blocks are fixed wording.  The main text is what
-fills the slot that holds most of the text, without fixed wording.
+the same pages of a host form an equivalence class.  Classes that enough
+pages share make up the host's template: elements nest by the element around
+them, and fixed wording stands in the order in which it comes on the pages.
+What is left between the fixed tokens are the template's slots, and the main
+text is what fills the slot that holds most of the text.
 """
 
 from __future__ import annotations
 
-import html
-import re
+from bisect import bisect_left
+from collections import Counter
 
+import numpy as np
 import pandas as pd
-import xxhash
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Share of a host's pages that must have the tokens of a class for it to be part of the template.
-TEMPLATE_SHARE = 0.5
-#: Fixed wording is only told from repeated articles on hosts with this many different pages, in this share of them.
-WORDING_PAGES, WORDING_SHARE = 10, 0.9
-#: The main slot is the innermost one with at least this share of the host's text.
-SLOT_SHARE = 0.6
-
-# Elements whose text is never shown as text.
-_HIDDEN = ("script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "object")
-# Elements that are not part of an article.
-_ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
-# Elements that hold the article; their classes tell of the page's layout, not that they are something else.
-_NEVER_ASIDE = {"html", "body", "main", "article"}
-# Elements that hold others; they make up the skeleton of a page.
-_HOLDERS = _ASIDE | {"html", "body", "main", "article", "section", "div", "header", "table", "ul", "ol", "dl", "figure", "details"}
-# Elements that begin a new block of text.
-_BLOCKS = _HOLDERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "tr", "td", "th", "dt", "dd", "pre", "blockquote", "hr", "figcaption", "caption", "address", "summary"}
-# Words in a class or id that mark an element as not part of the article.
-_MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|sidebar|menu|nav|navbar|navigation|breadcrumbs?|header"
-    r"|footer|cookies?|consent|notices?|alert|popup|modal|comments?|replies|disqus|share|social|related|newsletter|subscribe|widget)(?=$|[\s_-]|\d)",
-    re.I,
-)
-_TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(_HIDDEN) + r")\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>",
-    re.S | re.I,
-)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-
-
-def blocks(page: str | None) -> list[tuple[str, str]]:
-    """(path, text) of every block of text in page order, without those in elements that are no part of an article.
-
-    ``path`` names the elements that hold the block, as in
-    ``html/body/div.content/article``.  Unclosed and stray tags are passed
-    over like a browser does.
-    """
-    out: list[tuple[str, str]] = []
-    stack: list[tuple[str, str, bool]] = []
-    text: list[str] = []
-
-    def close_block() -> None:
-        joined = " ".join(html.unescape("".join(text)).split())
-        text.clear()
-        if joined and not (stack and stack[-1][2]):
-            out.append((stack[-1][1] if stack else "", joined))
-
-    at = 0
-    page = page or ""
-    for tag in _TAG.finditer(page):
-        text.append(page[at : tag.start()])
-        at = tag.end()
-        name = (tag[3] or "").lower()
-        if name == "br":
-            text.append(" ")
-        if name not in _BLOCKS:
-            continue
-        close_block()
-        if name not in _HOLDERS:
-            continue
-        if tag[2]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
-                    break
-        elif not tag[4].endswith("/"):
-            names = " ".join(x.strip("\"'") for x in _NAMES.findall(tag[4]))
-            inside = any(x[0] in ("article", "main") for x in stack)
-            aside = name in _ASIDE or (name not in _NEVER_ASIDE and bool(_MARKS.search(names))) or (name == "header" and not inside)
-            label = name + "".join(f".{x}" for x in names.split())
-            parent = stack[-1] if stack else ("", "", False)
-            stack.append((name, f"{parent[1]}/{label}".lstrip("/"), parent[2] or aside))
-    text.append(page[at:])
-    close_block()
-    return out
+from tickerpulse.llm.page_layout import Block, Element, article_blocks, read_page, token
+from tickerpulse.session import materialize
 
+#: A class is part of the template if this many different pages of the host have it, and this share of them.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.5
+#: Wording that makes up more than this share of the text of its pages is a copied article, not a template.
+WORDING_SHARE = 0.5
+#: The main slot is the innermost article or main element with at least this share of the text, ...
+SLOT_SHARE = 0.6
+#: ... or else the innermost element of any kind with this share.
+OTHER_SLOT_SHARE = 0.9
+#: Places on a page are counted in this many steps from its start to its end.
+_PLACES = 1_000_000
 
-def _page_tokens(page: str | None) -> list[dict]:
-    """Tokens of a page: every holding element with its amount of text, and every block of text."""
-    found: dict[str, list[int]] = {}
-    for path, text in blocks(page):
-        names = path.split("/")
-        for depth in range(1, len(names) + 1):
-            token = found.setdefault("/".join(names[:depth]), [0, 0])
-            token[0] += 1
-            token[1] += len(text)
-        wording = found.setdefault(f"{path}\n{text}", [0, 0])
-        wording[0] += 1
-    # How often an element's text is broken into blocks differs by page; that the element is there does not.
-    return [{"token": k, "n": n if "\n" in k else 1, "size": size} for k, (n, size) in found.items()]
+_TOKENS = "host string, page bigint, token bigint, kind int, n int, size bigint, place bigint"
+# Kinds of tokens: the page as a whole, a block of text, an element, and an element that is meant to hold the article.
+_PAGE, _WORDING, _ELEMENT, _ARTICLE = range(4)
 
 
 def host(url: Column) -> Column:
@@ -116,74 +44,159 @@ def host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
+def _kind(element: Element) -> int:
+    return _PAGE if element.parent < 0 else _ARTICLE if element.tag in ("article", "main") else _ELEMENT
+
+
+def _sizes(elements: list[Element], blocks: list[Block]) -> list[int]:
+    """Characters of text inside every element."""
+    sizes = [0] * len(elements)
+    for block in blocks:
+        sizes[block.element] += len(block.text)
+    for i in range(len(elements) - 1, 0, -1):
+        sizes[elements[i].parent] += sizes[i]
+    return sizes
+
+
+def page_tokens(page: str | None) -> list[tuple[int, int, int, int, int]]:
+    """(token, kind, times, size, place) of the elements with text and of the blocks of text that may be the article's."""
+    elements, blocks = read_page(page)
+    blocks = article_blocks(elements, blocks)
+    found: dict[int, list[int]] = {}
+    # How often an element is repeated differs by page, as does the length of a list; that it is there does not.
+    for element, size in zip(elements, _sizes(elements, blocks)):
+        if size or element.parent < 0:
+            found.setdefault(element.token, [_kind(element), 1, 0, 0])[2] += size
+    for i, block in enumerate(blocks):
+        own = found.setdefault(token(elements[block.element].token, block.text), [_WORDING, 0, 0, i * _PLACES // len(blocks)])
+        own[1] += 1
+        own[2] += len(block.text)
+    return [(k, *v) for k, v in found.items()]
+
+
 def deduce_templates(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """(host, slot, wording): the path of the main slot and the hashes of fixed text blocks of every host.
+    """(host, slots, wording): the template of every host that has one.
 
-    Equal pages of a host count once.  Occurrence vectors are compared by a
-    hash that combines the pages in any order, so no task needs to see all
-    pages of a host.
+    ``slots`` are the elements that hold most of the host's text, innermost
+    first, and ``wording`` the fixed blocks of text in page order, both as
+    tokens.  Equal pages of a host count once.  Occurrence vectors are
+    compared by a hash that combines the pages in any order, so no task needs
+    to see all pages of a host.
     """
-    tokens = F.pandas_udf(lambda s: s.map(_page_tokens), "array<struct<token: string, n: int, size: bigint>>")
+
+    def read(batches):
+        for batch in batches:
+            for i, page in enumerate(batch.column(2)):
+                rows = page_tokens(page.as_py())
+                columns = np.array(rows, np.int64).T
+                row = pa.array(np.full(len(rows), i))
+                yield pa.record_batch({
+                    "host": batch.column(0).take(row), "page": batch.column(1).take(row), "token": columns[0],
+                    "kind": columns[1].astype(np.int32), "n": columns[2].astype(np.int32), "size": columns[3], "place": columns[4],
+                })
+
     page = pages.select(host(F.col(url_column)).alias("host"), F.xxhash64(html_column).alias("page"), F.col(html_column).alias("html"))
-    found = page.select("host", "page", tokens("html").alias("tokens"))
-    hashed = F.transform("tokens", lambda t: F.struct(
-        F.when(~t["token"].contains("\n"), t["token"]).alias("element"), F.xxhash64(t["token"]).alias("token"), t["n"].alias("n"), t["size"].alias("size")
-    ))
-    each = found.select("host", "page", F.inline(hashed)).distinct()
-    vectors = each.groupBy("host", "token", "element").agg(
-        F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.sum("size").alias("size")
+    vectors = page.mapInArrow(read, _TOKENS).distinct().groupBy("host", "token", "kind").agg(
+        F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("page", "n")).alias("vector"),
+        F.sum("size").alias("size"), F.sum("place").alias("place"),
     )
-    # Members of one class have one vector; its first element stands for how much text the class can hold.
-    classes = vectors.filter("pages > 1 or element is not null").groupBy("host", "pages", "vector").agg(
-        F.collect_list(F.when(F.col("element").isNotNull(), F.struct("element", "size"))).alias("elements"),
-        F.collect_list(F.when(F.col("element").isNull(), F.col("token"))).alias("wording"),
-        F.max("size").alias("size"),
+    vectors = materialize(vectors.filter(F.col("pages") >= TEMPLATE_PAGES), "page_tokens")
+    whole = vectors.filter(F.col("kind") == _PAGE).select("host", F.col("pages").alias("all_pages"), F.col("size").alias("all_size"))
+    member = F.struct((F.col("place") / F.col("pages")).alias("place"), "token")
+    classes = vectors.filter(F.col("kind") != _PAGE).groupBy("host", "pages", "vector").agg(
+        F.sum(F.when(F.col("kind") == _WORDING, F.col("size"))).alias("fixed"),
+        F.collect_list(F.when(F.col("kind") == _WORDING, member)).alias("wording"),
+        F.collect_list(F.when(F.col("kind") != _WORDING, F.struct("size", "kind", "token"))).alias("elements"),
     )
-    totals = found.groupBy("host").agg(F.count_distinct("page").alias("all_pages"))
-    valid = classes.join(totals, "host").filter(F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages"))
-    fixed = (F.col("all_pages") >= WORDING_PAGES) & (F.col("pages") >= WORDING_SHARE * F.col("all_pages"))
+    share = F.col("pages") / F.col("all_pages")
+    valid = classes.join(whole, "host").filter(share >= TEMPLATE_SHARE)
+    copied = F.coalesce(F.col("fixed") > WORDING_SHARE * share * F.col("all_size"), F.lit(False))
     merged = valid.groupBy("host").agg(
-        F.flatten(F.collect_list("elements")).alias("elements"), F.max("size").alias("size"),
-        F.flatten(F.collect_list(F.when(fixed, F.col("wording")))).alias("wording"),
+        F.flatten(F.collect_list(F.when(~copied, F.col("wording")))).alias("wording"),
+        F.flatten(F.collect_list("elements")).alias("elements"), F.first("all_size").alias("all_size"),
+        F.sum(F.when(~copied, F.col("fixed"))).alias("fixed"),
     )
-    large = F.filter("elements", lambda e: e["size"] >= SLOT_SHARE * F.col("size"))
-    ranked = F.array_max(F.transform(large, lambda e: F.struct(
-        e["element"].rlike(r"(^|/)(article|main)(\.[^/]*)?$").alias("named"), F.size(F.split(e["element"], "/")).alias("depth"), e["element"].alias("path")
-    )))
-    return merged.select("host", ranked["path"].alias("slot"), "wording")
-
+    # An element's text includes wording that is fixed; only the rest has to be in the slot.
+    large = F.filter("elements", lambda e: e["size"] >= SLOT_SHARE * (F.col("all_size") - F.coalesce("fixed", F.lit(0))))
+    return merged.select("host", F.transform(large, lambda e: e["token"]).alias("slots"), F.transform(F.array_sort("wording"), lambda w: w["token"]).alias("wording"))
+
+
+def in_order(places: list[int]) -> set[int]:
+    """Indexes of a longest strictly rising selection of ``places``."""
+    tops: list[int] = []
+    last: list[int] = []
+    before: list[int] = []
+    for i, place in enumerate(places):
+        at = bisect_left(tops, place)
+        before.append(last[at - 1] if at else -1)
+        tops[at:at + 1] = [place]
+        last[at:at + 1] = [i]
+    out, i = set(), last[-1] if last else -1
+    while i >= 0:
+        out.add(i)
+        i = before[i]
+    return out
 
-def _token_hash(token: str) -> int:
-    """The same value as Spark's xxhash64 of the string."""
-    value = xxhash.xxh64_intdigest(token.encode(), 42)
-    return value - (1 << 64) if value >> 63 else value
 
+def fill_of_main_slot(page: str | None, slots: set[int], wording: dict[int, int]) -> str:
+    """The text that fills the main slot of a page, one block per line.
 
-def _inside(path: str, slot: str | None) -> bool:
-    return slot is None or path == slot or path.startswith(f"{slot}/")
+    ``slots`` and ``wording`` (token to its place) are those of the page's
+    host.  Fixed wording counts as such where it stands in the template's
+    order; a phrase that articles use here and there is theirs.
+    """
+    elements, blocks = read_page(page)
+    blocks = article_blocks(elements, blocks)
+    if wording:
+        places = [wording.get(token(elements[b.element].token, b.text)) for b in blocks]
+        known = [i for i, place in enumerate(places) if place is not None]
+        # A block that the page repeats has one place, so later ones follow it by their number.
+        times: Counter[int] = Counter()
+        ranks = []
+        for i in known:
+            ranks.append(places[i] * len(blocks) + times[places[i]])
+            times[places[i]] += 1
+        fixed = {known[i] for i in in_order(ranks)}
+        blocks = [b for i, b in enumerate(blocks) if i not in fixed]
+    sizes = _sizes(elements, blocks)
+    # Elements with over half of the text stand inside each other, so the last one is the innermost.
+    large = [i for i in range(1, len(elements)) if sizes[i] >= SLOT_SHARE * sizes[0]]
+    large = [i for i in large if elements[i].token in slots] or large
+    named = [i for i in large if _kind(elements[i]) == _ARTICLE]
+    slot = (named or [0] + [i for i in large if sizes[i] >= OTHER_SLOT_SHARE * sizes[0]])[-1]
+    title = next((b.element for b in blocks if b.heading), None)
+    if not named and title is not None:
+        around = {title}
+        while title > 0:
+            title = elements[title].parent
+            around.add(title)
+        while slot not in around:
+            slot = elements[slot].parent
+    inside = [False] * len(elements)
+    for i in range(slot, len(elements)):
+        inside[i] = i == slot or inside[elements[i].parent]
+    return "\n".join(b.text for b in blocks if inside[b.element])
 
 
 def main_text(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """``pages`` with ``main_text``: the blocks of the article, one per line; empty if a page has none.
 
     Character references are decoded and white space inside a block becomes
-    one blank.  A page without its host's main slot gives all blocks that
-    are not marked as something else.  Null pages and null URLs are taken as
-    empty.  A column named ``main_text`` is replaced.
+    one blank.  Pages of hosts without a template, and pages that lack its
+    slots, are read by their own elements alone.  Null pages and null URLs
+    are taken as empty.  A column named ``main_text`` is replaced.
     """
-    found = deduce_templates(pages, url_column, html_column).select(
-        F.col("host").alias("_host"), F.col("slot").alias("_slot"), F.col("wording").alias("_wording")
-    )
+    found = materialize(deduce_templates(pages, url_column, html_column), "page_templates")
 
     @F.pandas_udf("string")
-    def extract(page: pd.Series, slot: pd.Series, wording: pd.Series) -> pd.Series:
+    def extract(page: pd.Series, slots: pd.Series, wording: pd.Series) -> pd.Series:
         out = []
-        for p, s, fixed in zip(page, slot, wording):
-            fixed = set(() if fixed is None else fixed)
-            left = [(path, text) for path, text in blocks(p) if not fixed or _token_hash(f"{path}\n{text}") not in fixed]
-            own = [text for path, text in left if _inside(path, s)]
-            out.append("\n".join(own or [text for _, text in left]))
+        for p, s, w in zip(page, slots, wording):
+            out.append(fill_of_main_slot(p, set(() if s is None else s), {} if w is None else {t: i for i, t in enumerate(w)}))
         return pd.Series(out, dtype=object)
 
-    joined = pages.join(found, host(pages[url_column]) == found["_host"], "left")
-    return joined.withColumn("main_text", extract(F.col(html_column), F.col("_slot"), F.col("_wording"))).drop("_host", "_slot", "_wording")
+    joined = pages.join(found, host(pages[url_column]) == found["host"], "left")
+    return joined.select(
+        *(pages[c] for c in pages.columns if c != "main_text"),
+        extract(pages[html_column], found["slots"], found["wording"]).alias("main_text"),
+    )
