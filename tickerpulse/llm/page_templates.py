@@ -27,10 +27,10 @@ from tickerpulse.session import materialize
 TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.5
 #: Wording that makes up more than this share of the text of its pages is a copied article, not a template.
 WORDING_SHARE = 0.5
-#: The main slot is the innermost article or main element with at least this share of the text, ...
+#: The main slot is the innermost article or main element with this share of the text in such elements, ...
 SLOT_SHARE = 0.6
-#: ... or else the innermost element of any kind with this share.
-OTHER_SLOT_SHARE = 0.9
+#: ... if they hold this share of all text; or else the innermost element of any kind with the last share.
+ARTICLE_SHARE, OTHER_SLOT_SHARE = 0.3, 0.9
 #: Places on a page are counted in this many steps from its start to its end.
 _PLACES = 1_000_000
 
@@ -159,11 +159,15 @@ def fill_of_main_slot(page: str | None, slots: set[int], wording: dict[int, int]
         fixed = {known[i] for i in in_order(ranks)}
         blocks = [b for i, b in enumerate(blocks) if i not in fixed]
     sizes = _sizes(elements, blocks)
+    meant = [_kind(e) == _ARTICLE for e in elements]
+    within = [False] * len(elements)
+    for i, element in enumerate(elements[1:], 1):
+        within[i] = meant[element.parent] or within[element.parent]
+    of_articles = sum(sizes[i] for i, own in enumerate(meant) if own and not within[i])
     # Elements with over half of the text stand inside each other, so the last one is the innermost.
-    large = [i for i in range(1, len(elements)) if sizes[i] >= SLOT_SHARE * sizes[0]]
-    large = [i for i in large if elements[i].token in slots] or large
-    named = [i for i in large if _kind(elements[i]) == _ARTICLE]
-    slot = (named or [0] + [i for i in large if sizes[i] >= OTHER_SLOT_SHARE * sizes[0]])[-1]
+    named = [i for i, own in enumerate(meant) if own and sizes[i] >= max(SLOT_SHARE * of_articles, ARTICLE_SHARE * sizes[0], 1)]
+    large = named or [i for i, size in enumerate(sizes) if size >= OTHER_SLOT_SHARE * sizes[0]]
+    slot = ([i for i in large if elements[i].token in slots] or large)[-1]
     title = next((b.element for b in blocks if b.heading), None)
     if not named and title is not None:
         around = {title}
