@@ -3,7 +3,8 @@
 Language identification drops documents without a clear main language, line
 de-duplication removes repeated passages, near-duplicate groups shrink to
 one document, documents that contain benchmark items go, and the rest is
-mixed to the target weights of its sources.
+mixed to the target weights of its sources.  Documents are told apart by id and
+text: different texts that share an id, or have none, each take their own way.
 """
 
 from __future__ import annotations
@@ -20,8 +21,14 @@ MIN_LANGUAGE_SHARE = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those in which no language has half of the letters."""
+    """Drop documents without letters and those in which no language has half of the letters.
+
+    If no document names its language, none can be told from another, and
+    every document with letters stays.
+    """
     model = language_spans.train(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language_spans.identify(F.col("text"), model)
     clear = (found["lang"] != language_spans.UNDETERMINED) & (found["score"] >= MIN_LANGUAGE_SHARE)
     return docs.filter(clear)

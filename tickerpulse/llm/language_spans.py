@@ -8,6 +8,7 @@ counts are learned from all labelled texts.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -46,8 +47,8 @@ RESULT = "struct<lang: string, score: double, spans: array<struct<start: int, en
 
 @lru_cache(maxsize=1)
 def _small_letters() -> np.ndarray:
-    """The lower-case code point of every letter below U+10000, 0 for what is not a letter."""
-    letters = [chr(c) if chr(c).isalpha() else "\0" for c in range(0x10000)]
+    """The lower-case code point of every letter, 0 for what is not a letter."""
+    letters = [chr(c) if chr(c).isalpha() else "\0" for c in range(sys.maxunicode + 1)]
     return np.array([ord(x.lower()) if len(x.lower()) == 1 else ord(x) for x in letters], np.uint32)
 
 
@@ -66,9 +67,7 @@ class Words:
 def _words(data: np.ndarray, offsets: np.ndarray) -> Words:
     codes = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
     bounds = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
-    table = _small_letters()
-    high = codes >= 0x10000
-    low = np.where(high, np.where((codes < 0x1E000) | (codes >= 0x20000), codes, 0), table[np.where(high, 0, codes)])
+    low = _small_letters()[codes]
     edge = np.zeros(len(codes) + 1, bool)
     edge[bounds] = True
     before = np.where(edge[:-1], 0, np.concatenate([[0], low[:-1]])) if len(low) else low
@@ -131,10 +130,14 @@ def train(docs: DataFrame, text_column: str = "text", lang_column: str = "lang")
     counts = labelled.mapInArrow(count, "lang string, cell bigint, n bigint").groupBy("lang", "cell").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counts["lang"].unique())
     table = np.zeros((cells + scripts, len(languages)))
-    table[counts["cell"], [languages.index(x) for x in counts["lang"]]] = counts["n"]
+    for i, lang in enumerate(languages):
+        own = counts[counts["lang"] == lang]
+        table[own["cell"], i] = own["n"]
     seen, of_script = table[:cells], table[cells:]
     share = (seen + 0.5) / (seen.sum(axis=0) + 0.5 * cells)
     allowed = of_script >= SCRIPT_SHARE * of_script.sum(axis=0)
+    if not languages:
+        return LanguageModel([], np.zeros((cells, 0), np.float32), np.zeros((scripts, 0), bool))
     # A script that no language uses rules none out.
     return LanguageModel(languages, np.log(share).astype(np.float32), allowed | ~allowed.any(axis=1, keepdims=True))
 
@@ -203,13 +206,15 @@ def identify(text: Column, model: LanguageModel, penalty: float = SWITCH_PENALTY
     model without languages, gives ``und``, 0 and no spans.
     """
 
+    if not model.languages:
+        none = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.array().alias("spans"))
+        return none.cast(RESULT)
+
     @F.arrow_udf(RESULT)
     def of(texts: pa.Array) -> pa.Array:
         done, parts, waiting = [], [], 0
         for _, data, offsets in text_slices(texts):
             words = _words(data, offsets)
-            if not model.languages:
-                words = Words(*([np.zeros(0, np.int64)] * 5), np.zeros_like(words.per_text))
             parts.append((words, model.word_scores(words)))
             waiting += len(words.firsts)
             if waiting > _WORDS_AT_ONCE:

@@ -24,6 +24,8 @@ PAIRS_EACH = 20
 #: Score of a document at the quantile that parts good from bad.
 THRESHOLD = 0.7
 _RIDGE = 1e-2
+# The worth of documents is counted in steps of this part of one, up to so many to either side.
+_STEPS, _MOST_STEPS = 1_000, 100_000
 
 # Byte classes whose share of the text is a feature.
 _CLASSES = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".,", "!?", "#$%&*", "|/\\<>{}[]=_~^+", "\n", "\"'()-:;@"]
@@ -80,9 +82,25 @@ class Ranking:
 
     def score(self, text: Column) -> Column:
         """0 to 1, higher for better documents, ``THRESHOLD`` at the cut."""
-        terms = F.zip_with(features(text), F.array(*map(F.lit, self.weights)), lambda x, w: x * w)
-        worth = F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) - self.cut
-        return 1 / (1 + F.exp(-(worth + float(np.log(THRESHOLD / (1 - THRESHOLD))))))
+        return 1 / (1 + F.exp(-(_worth(text, self.weights) - self.cut + float(np.log(THRESHOLD / (1 - THRESHOLD))))))
+
+
+def _worth(text: Column, weights: list[float]) -> Column:
+    terms = F.zip_with(features(text), F.array(*map(F.lit, weights)), lambda x, w: x * w)
+    return F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)
+
+
+def _cut(worths: DataFrame) -> float:
+    """The worth below which as large a share of all rows (worth, good) lies as is not good.
+
+    Rows are counted per step of worth, so the driver gets a bounded number
+    of counts and the result doesn't depend on how rows are partitioned.
+    """
+    step = F.least(F.greatest(F.floor(F.col("worth") * _STEPS), F.lit(-_MOST_STEPS)), F.lit(_MOST_STEPS))
+    counts = worths.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("good") > 0).alias("good"))
+    steps = counts.orderBy("step").toPandas()
+    below = steps["n"].cumsum().to_numpy() > steps["n"].sum() - steps["good"].sum()
+    return float(steps["step"].iat[int(below.argmax()) if below.any() else -1]) / _STEPS
 
 
 def fit_pairs(table: np.ndarray, good: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -110,16 +128,18 @@ def train(
 ) -> Ranking:
     """Fit on at most ``size`` labelled documents, chosen by a hash of their id.
 
-    Null labels are passed over.  With labels of one kind only, all
-    documents score alike.
+    Where good documents begin is taken from all labelled ones.  Null labels
+    are passed over.  With labels of one kind only, all documents score alike.
     """
     usable = labels.filter(F.col(label_column).isNotNull()).select(F.col(id_column).alias("_id"), F.col(label_column).alias("_good"))
-    chosen = usable.orderBy(F.xxhash64("_id"), "_id", "_good").limit(size)
+    # No more than ``size`` short rows, so texts can stay where they are.
+    chosen = F.broadcast(usable.orderBy(F.xxhash64("_id"), "_id", "_good").limit(size))
     rows = docs.join(chosen, docs[id_column] == chosen["_id"]).select("_id", "_good", features(docs[text_column]).alias("x")).toPandas()
     if rows.empty:
         return Ranking([0.0] * _features(np.zeros(0, np.uint8), np.zeros(2, np.int64)).shape[1], 0.0)
     rows = rows.sort_values("_id")
     table, good = np.stack(rows["x"].to_numpy()), rows["_good"].to_numpy() > 0
     weights = fit_pairs(table, good)
-    worth = table @ weights
-    return Ranking(weights.tolist(), float(np.quantile(worth, 1 - good.mean())))
+    worths = docs.select(F.col(id_column).alias("_doc"), _worth(F.col(text_column), weights.tolist()).alias("worth"))
+    labelled = worths.join(usable, F.col("_doc") == F.col("_id")).select("worth", F.col("_good").alias("good"))
+    return Ranking(weights.tolist(), _cut(labelled))

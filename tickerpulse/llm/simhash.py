@@ -196,25 +196,37 @@ def near_duplicates(
     row with a null id gets a component, but never names one unless its
     whole component has null ids.
     """
-    prints = materialize(
-        docs.select(F.col(id_column).alias("id"), fingerprint(F.col(text_column), shingle_words).alias("fp")), "simhash"
-    )
+    prints, of_class = _grouped(docs, F.col(id_column), fingerprint(F.col(text_column), shingle_words), max_bits)
+    least = of_class.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = of_class.join(least, "component").select("fp", "component_id")
+    return prints.join(named, "fp").select(F.col("id").alias(id_column), F.col("fp").alias("fingerprint"), "component_id")
+
+
+def _grouped(docs: DataFrame, row: Column, print_: Column, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """(id, fp) of every row, and (fp, first, component) of every fingerprint with the least ``id`` that has it."""
+    prints = materialize(docs.select(row.alias("id"), print_.alias("fp")), "simhash")
     classes = materialize(prints.groupBy("fp").agg(F.min("id").alias("first")), "simhash_classes")
     labels = materialize(component_labels(links(classes.select("fp"), max_bits)), "simhash_components")
-    of_class = classes.join(labels.withColumnRenamed("node", "fp"), "fp", "left").select(
+    return prints, classes.join(labels.withColumnRenamed("node", "fp"), "fp", "left").select(
         "fp", "first", F.coalesce("component", "fp").alias("component")
     )
-    least = of_class.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = of_class.join(least, "component").select("fp", "component_id")
-    return prints.join(named, "fp").select(F.col("id").alias(id_column), F.col("fp").alias("fingerprint"), "component_id")
 
 
-def keep_first(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **search) -> DataFrame:
+def keep_first(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+    shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+) -> DataFrame:
     """One document of every near-duplicate group: the one with the least id, all its columns as they were.
 
-    Repeated rows of that id leave one row.  Null ids count as one id that
-    comes after all others.
+    Documents are told apart by id and text, so different texts that share
+    an id, or have none, are documents of their own.  Null ids come after all
+    others.  Repeated rows (same id and text) leave one row.
     """
-    groups = near_duplicates(docs, id_column, text_column, **search)
-    kept = groups.filter(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("_kept"))
-    return docs.join(kept, docs[id_column].eqNullSafe(kept["_kept"]), "left_semi").dropDuplicates([id_column])
+    version = F.xxhash64(text_column)
+    row = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), version.alias("version"))
+    _, of_class = _grouped(docs, row, fingerprint(F.col(text_column), shingle_words), max_bits)
+    kept = of_class.groupBy("component").agg(F.min("first").alias("kept")).select(
+        F.col("kept.id").alias("_kept"), F.col("kept.version").alias("_kept_version")
+    )
+    rows = docs.join(kept, docs[id_column].eqNullSafe(kept["_kept"]) & (version == kept["_kept_version"]))
+    return rows.dropDuplicates(["_kept", "_kept_version"]).select(*(docs[c] for c in docs.columns))
