@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Folders that materialize has written in this process and discard may remove.
+_materialized: set[str] = set()
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -79,5 +81,24 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_dir(spark, name)
+    _materialized.add(path)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    written.materialized_path = path
+    return written
+
+
+def discard(df: DataFrame) -> None:
+    """Free the space of a table that ``materialize`` returned, once nothing reads it any more.
+
+    Iterative jobs call this for the tables of earlier rounds, which would
+    otherwise add up to many times their input.  Only folders that this
+    process has written itself are removed; anything else is left alone.
+    """
+    path = getattr(df, "materialized_path", None)
+    if path not in _materialized:
+        return
+    _materialized.remove(path)
+    spark = df.sparkSession
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
