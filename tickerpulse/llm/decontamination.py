@@ -22,9 +22,10 @@ SHARE = 0.8
 _SHORT = range(2, SHINGLE_WORDS)
 
 
-# Scripts that put no blanks between words; each of their characters counts as a word.
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-_WORD = rf"([{_UNSPACED}]\p{{M}}*|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+)"
+# Code points of scripts that put no blanks between words (Thai, Lao, Burmese, Khmer, Kana and Han); each of their
+# characters counts as a word.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_WORD = rf"([\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}&&[\p{{L}}\p{{N}}]]\p{{M}}*)"
 
 
 def _words(text: Column) -> Column:
