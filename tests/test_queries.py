@@ -29,6 +29,8 @@ BATCH_QUERIES = [
     "post_cashtag_mentions_daily", "symbol_sentiment_correlation", "bar_revision_impact",
     "symbol_performance", "market_social_mart", "morning_forecast_inputs", "quote_snapshot_archive",
     "collector_file_salvage", "document_store_import", "store_field_catalogue", "saved_search_digest",
+    "retweet_graph_components", "author_track_record", "mention_event_study", "mood_strategy_backtest",
+    "erase_deleted_items",
 ]
 
 _CONNECTIONS: dict = {}

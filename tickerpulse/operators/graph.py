@@ -97,6 +97,12 @@ def retweet_edges(current_tweets: DataFrame) -> DataFrame:
     return rt.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 
+def retweet_components(edges: DataFrame) -> DataFrame:
+    """(node, component, size): accounts linked by retweets, in any direction and over any number of steps."""
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node"))
+    return connected_components(nodes, edges)
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse.operators import backfill as BF
 from tickerpulse.operators import documents as DO
+from tickerpulse.operators import erasure as ER
 from tickerpulse.operators import posts as P
 from tickerpulse.operators import quality as Q
 from tickerpulse.operators import quotes as QT
@@ -94,3 +95,29 @@ def import_document_store(spark: SparkSession, lines: DataFrame, store: str) ->
     raw = spark.read.parquet(f"{store}/raw")
     overwrite_collection(DO.typed_tweets(raw), f"{store}/{DO.TWEETS}")
     overwrite_collection(DO.typed_posts(raw), f"{store}/{DO.POSTS}")
+
+
+def erase_deleted_items(
+    spark: SparkSession, raw_tweets: DataFrame, raw_posts: DataFrame, tweet_labels: DataFrame, notices: DataFrame, store: str
+) -> str:
+    """Write every table anew without the tweets and posts that deletion notices cover; returns where the report is.
+
+    ``<store>/raw_tweets``, ``raw_posts`` and ``tweet_labels`` are replaced by
+    what is left of the given tables, and the processed tables under
+    ``<store>/twitter`` and ``<store>/reddit`` are made from that.  The report
+    of erased items is written first and every table follows it, so a run
+    that stopped half-way is simply repeated.  ``store`` must not hold the
+    tables that are being read.
+    """
+    report = f"{store}/erased"
+    found = ER.erased_items(raw_tweets, notices, "tweets", "author_id").unionByName(
+        ER.erased_items(raw_posts, notices, "posts", "author")
+    )
+    overwrite_collection(ER.count_labels(found, tweet_labels), report)
+    erased = spark.read.parquet(report)
+    overwrite_collection(ER.without_erased(raw_tweets, erased, notices, "tweets", "author_id"), f"{store}/raw_tweets")
+    overwrite_collection(ER.without_erased(raw_posts, erased, notices, "posts", "author"), f"{store}/raw_posts")
+    overwrite_collection(ER.labels_without_erased(tweet_labels, erased), f"{store}/tweet_labels")
+    run_tweets_job(spark, spark.read.parquet(f"{store}/raw_tweets"), f"{store}/twitter")
+    run_posts_job(spark, spark.read.parquet(f"{store}/raw_posts"), f"{store}/reddit")
+    return report

@@ -30,6 +30,7 @@ from tickerpulse.operators import salvage as SA
 from tickerpulse.operators import search as SR
 from tickerpulse.operators import sentiment as SE
 from tickerpulse.operators import social as SO
+from tickerpulse.operators import studies as ST
 from tickerpulse.operators import timeseries as TS
 from tickerpulse.operators import tweets as TW
 from tickerpulse.operators import versions as V
@@ -444,6 +445,11 @@ def retweet_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.pagerank(G.retweet_edges(_tweets(spark, base_dir, "text", "author_id")))
 
 
+def retweet_graph_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Separate groups of accounts: those linked by retweets, directly or through others."""
+    return G.retweet_components(G.retweet_edges(_tweets(spark, base_dir, "text", "author_id")))
+
+
 # --- learned models ------------------------------------------------------------------
 
 
@@ -572,6 +578,39 @@ def quote_snapshot_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     return AR.quote_archive_summary(AR.read_quote_archive(spark, location))
 
 
+# --- does social activity tell anything about prices? -----------------------------------------
+
+
+def author_track_record(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often the next return of the symbols an account names went the way of its mood."""
+    tweets = _tweets(spark, base_dir, "text", "lang", "created_ts", "author_id", "is_retweet")
+    carried = ["author_id", "is_retweet", "text"]
+    scores = SE.tweet_lexicon_sentiment(tweets.filter(F.contains("text", F.lit("$"))), _table(spark, base_dir, "sentiment_lexicon"), carried)
+    bars = _materialized_bars(spark, base_dir)
+    return ST.author_track_record(scores, TS.daily_returns(bars), TS.trading_calendar(bars))
+
+
+def mention_event_study(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How prices move against the index fund in the days around a sudden rise in mentions."""
+    mentions = ST.daily_mentions(_tweets(spark, base_dir, "text", "created_ts"), _posts(spark, base_dir, "title", "selftext", "created_ts"))
+    return ST.mention_event_study(TS.daily_returns(_materialized_bars(spark, base_dir)), mentions)
+
+
+def mood_strategy_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What holding a symbol only on days after a morning of good mood would have earned."""
+    return ST.mood_strategy_backtest(morning_forecast_inputs(spark, base_dir))
+
+
+# --- deletions --------------------------------------------------------------------------------
+
+
+def erase_deleted_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the stored tables without the tweets and posts that deletion notices cover; return what was erased."""
+    names = ("raw_tweets", "raw_posts", "tweet_labels", "deletion_notices")
+    tables = [_table(spark, base_dir, name) for name in names]
+    return spark.read.parquet(jobs.erase_deleted_items(spark, *tables, warehouse_dir(spark, "after_deletions", base_dir)))
+
+
 # --- searches ---------------------------------------------------------------------------------
 
 
