@@ -22,16 +22,18 @@ from tickerpulse.operators import quality as Q
 from tickerpulse.operators import quotes as QT
 from tickerpulse.operators import salvage as SA
 from tickerpulse.operators import tweets as TW
-from tickerpulse.sources.collections import append_collection, only_new, overwrite_collection
+from tickerpulse.sources.collections import append_collection, counted, only_new, overwrite_collection
 
 
 @dataclass(frozen=True)
 class JobResult:
-    """Where a job wrote its tables, and the preview of the newest rows."""
+    """Where a job wrote its tables, the preview of the newest rows, and how many rows went to either table."""
 
     output: str
     quarantine: str
     preview: DataFrame
+    written: int
+    rejected: int
 
 
 def run_quotes_job(spark: SparkSession, quote_files: DataFrame, target: str) -> JobResult:
@@ -42,59 +44,66 @@ def run_quotes_job(spark: SparkSession, quote_files: DataFrame, target: str) ->
     malformed and missing-series files and their status.
     """
     bars_path, quarantine_path = f"{target}/bars", f"{target}/quarantine"
-    overwrite_collection(QT.quote_bars(quote_files), bars_path)
-    overwrite_collection(QT.quote_rejects(quote_files), quarantine_path)
+    written = counted(overwrite_collection, QT.quote_bars(quote_files), bars_path)
+    rejected = counted(overwrite_collection, QT.quote_rejects(quote_files), quarantine_path)
     preview = QT.latest_bars(spark.read.parquet(bars_path))
-    return JobResult(bars_path, quarantine_path, preview)
+    return JobResult(bars_path, quarantine_path, preview, written, rejected)
 
 
 def run_tweets_job(spark: SparkSession, raw_tweets: DataFrame, target: str) -> JobResult:
     """Raw tweets to popular Spanish tweets with hashtags; bad records quarantined."""
     out, quarantine_path = f"{target}/tweets", f"{target}/quarantine"
-    overwrite_collection(TW.tweets_pipeline(raw_tweets), out)
-    overwrite_collection(Q.quarantine_bad_tweets(raw_tweets), quarantine_path)
+    written = counted(overwrite_collection, TW.tweets_pipeline(raw_tweets), out)
+    rejected = counted(overwrite_collection, Q.quarantine_bad_tweets(raw_tweets), quarantine_path)
     preview = TW.latest_tweets(spark.read.parquet(out))
-    return JobResult(out, quarantine_path, preview)
+    return JobResult(out, quarantine_path, preview, written, rejected)
 
 
 def run_posts_job(spark: SparkSession, raw_posts: DataFrame, target: str) -> JobResult:
     """Raw posts to high-engagement posts with their subreddit; bad records quarantined."""
     out, quarantine_path = f"{target}/posts", f"{target}/quarantine"
-    overwrite_collection(P.posts_pipeline(raw_posts), out)
-    overwrite_collection(Q.quarantine_bad_posts(raw_posts), quarantine_path)
+    written = counted(overwrite_collection, P.posts_pipeline(raw_posts), out)
+    rejected = counted(overwrite_collection, Q.quarantine_bad_posts(raw_posts), quarantine_path)
     preview = P.latest_posts(spark.read.parquet(out))
-    return JobResult(out, quarantine_path, preview)
+    return JobResult(out, quarantine_path, preview, written, rejected)
 
 
-def load_collector_files(collector_files: DataFrame, store: str) -> None:
+def load_collector_files(collector_files: DataFrame, store: str) -> dict[str, int]:
     """Append the records of saved collector files (file_id, folder, file_name, body) to ``<store>/<folder>``.
 
     Cut-off files give their whole records and, like empty ones, are listed
     in ``<store>/quarantine`` with the reason.  Files whose records are there
     already are not read again, so a repeated run adds nothing and one that
-    was stopped goes on.
+    was stopped goes on.  Returns how many rows this run added to each table.
     """
+    added = {}
     for folder, fields in (("twitter", BF.TWEET_FIELDS), ("reddit", BF.POST_FIELDS)):
         location = f"{store}/{folder}"
         files = only_new(collector_files.filter(F.col("folder") == folder), location, "file_id")
-        append_collection(SA.file_records(files, fields, place=True), location)
+        added[folder] = counted(append_collection, SA.file_records(files, fields, place=True), location)
     quarantine = f"{store}/quarantine"
-    append_collection(SA.damaged_files(only_new(collector_files, quarantine, "file_id")), quarantine)
+    damaged = SA.damaged_files(only_new(collector_files, quarantine, "file_id"))
+    return added | {"quarantine": counted(append_collection, damaged, quarantine)}
 
 
-def import_document_store(spark: SparkSession, lines: DataFrame, store: str) -> None:
+def import_document_store(spark: SparkSession, lines: DataFrame, store: str) -> dict[str, int]:
     """Replace the tables made from an export of the old document store (line_id, collection, doc).
 
     ``<store>/raw`` holds every document as a VARIANT record,
     ``<store>/twitter`` and ``<store>/reddit`` the typed tweets and posts,
-    and ``<store>/quarantine`` the lines that are no JSON object.
+    and ``<store>/quarantine`` the lines that are no JSON object.  Returns the
+    number of rows of each table.
     """
     records, rejects = DO.read_export(lines)
-    overwrite_collection(records, f"{store}/raw")
-    overwrite_collection(rejects, f"{store}/quarantine")
+    rows = {
+        "raw": counted(overwrite_collection, records, f"{store}/raw"),
+        "quarantine": counted(overwrite_collection, rejects, f"{store}/quarantine"),
+    }
     raw = spark.read.parquet(f"{store}/raw")
-    overwrite_collection(DO.typed_tweets(raw), f"{store}/{DO.TWEETS}")
-    overwrite_collection(DO.typed_posts(raw), f"{store}/{DO.POSTS}")
+    return rows | {
+        DO.TWEETS: counted(overwrite_collection, DO.typed_tweets(raw), f"{store}/{DO.TWEETS}"),
+        DO.POSTS: counted(overwrite_collection, DO.typed_posts(raw), f"{store}/{DO.POSTS}"),
+    }
 
 
 def erase_deleted_items(

@@ -9,8 +9,10 @@ field differently from file to file.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -149,6 +151,16 @@ def overwrite_collection(df: DataFrame, location: str, format: str = "parquet")
     df.write.mode("overwrite").format(format).save(location)
 
 
+def counted(write: Callable[[DataFrame, str], None], df: DataFrame, location: str) -> int:
+    """Write ``df`` with :func:`append_collection` or :func:`overwrite_collection` and return how many rows it wrote.
+
+    The tasks that write the rows count them, so nothing is read again.
+    """
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows")), location)
+    return seen.get.get("rows", 0)
+
+
 def write_json_snapshot(df: DataFrame, root: str, key: str = "snapshot", fetches: DataFrame | None = None) -> None:
     """Save each fetch as its own JSON snapshot, an array of its records with nulls kept.
 
