@@ -201,3 +201,21 @@ def test_daily_cycle_accounts_for_every_file_and_repeats_none(spark, tmp_path):
         ("twitter", none, 1, 0, 0, 0),
     }
     assert [r.status for r in spark.read.parquet(f"{store}/quarantine").collect()] == ["missing_series"]
+
+
+def _most_tasks(spark, query) -> int:
+    """The largest number of tasks in any stage of a finished stream run."""
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    return max(tracker.getStageInfo(s).numTasks for s in stages)
+
+
+def test_many_arrivals_do_not_take_a_task_each(spark, tmp_path):
+    landing, files = str(tmp_path / "landing"), 6 * spark.sparkContext.defaultParallelism + 40
+    for i in range(files):
+        _arrive(landing, i, f"twitter_{i}.json", json.dumps([_tweet(i)]))
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    query = LD.pack_landed_files(spark, landing, str(tmp_path / "packed"), str(tmp_path / "state"))
+    assert spark.read.parquet(str(tmp_path / "packed")).distinct().count() == files
+    assert _most_tasks(spark, query) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
