@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from tickerpulse.operators import models as ML
 from tickerpulse.plans import queries as Q
 from tickerpulse.session import warehouse_dir
 
@@ -32,3 +34,15 @@ def test_direction_model_scores_every_row(spark, sf001):
     assert len(rows) == n
     assert {r.split for r in rows} == {"train", "test"}
     assert all(0.0 <= r.prob_up <= 1.0 for r in rows)
+
+
+def test_direction_model_scores_after_observed_jobs(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    features = spark.range(1, 21).selectExpr(
+        "'SPY' symbol", "date_add(date'2024-01-01', int(id)) date", "int(id) pos", "id % 3 - 1D daily_return", "id + 0D tweets",
+        "id % 2 + 0D tweet_sentiment", "1D posts", "0D post_sentiment", "0D mentions", "if(id < 20, id % 2 + 0D, null) up_next",
+    )
+    _, scored = ML.train_direction_model(features)
+    assert [r.predicted_up for r in scored.orderBy("date").collect()] == [i % 2 == 1 for i in range(1, 21)]

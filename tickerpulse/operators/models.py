@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse.functions import cashtags, word_tokens
 from tickerpulse.operators.calendar import align_to_trading_day, calendar_positions
+from tickerpulse.session import scratch_dir
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,18 @@ def _holdout(key: str, fraction: float, seed: int):
     return F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(10_000)) < F.lit(int(fraction * 10_000))
 
 
+def _fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """The fitted pipeline, saved and loaded again, which leaves out its training summary.
+
+    The summary of a two-class model refers to the session.  Scoring sends the
+    model to the tasks, and a session in which any job has observed its rows
+    cannot be sent.
+    """
+    path = scratch_dir(train.sparkSession, "fitted_model")
+    pipeline.fit(train).write().save(path)
+    return PipelineModel.load(path)
+
+
 def tweet_sentiment_features(current_tweets: DataFrame, tweet_scores: DataFrame) -> DataFrame:
     """Tweets with text, with their word tokens and lexicon score columns."""
     return (
@@ -79,7 +92,7 @@ def train_sentiment_classifier(
                                maxIter=60, regParam=0.05, elasticNetParam=0.0, tol=1e-5),
         ]
     )
-    model = pipeline.fit(train)
+    model = _fit(pipeline, train)
     scored = model.transform(test)
     m = scored.agg(
         F.count(F.lit(1)).alias("n"),
@@ -188,7 +201,7 @@ def train_direction_model(features: DataFrame, test_share: float = 0.2) -> tuple
         ]
     )
     train = rows.filter((F.col("split") == "train") & F.col("up_next").isNotNull())
-    model = pipeline.fit(train)
+    model = _fit(pipeline, train)
     scored = model.transform(rows).withColumn("prob_up", vector_to_array("probability")[1])
     m = scored.filter((F.col("split") == "test") & F.col("up_next").isNotNull()).agg(
         F.count(F.lit(1)).alias("n"),
