@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 
@@ -9,8 +10,9 @@ import pytest
 
 from tickerpulse import schemas as S
 from tickerpulse.functions.json_arrays import CUT_OFF, EMPTY, NOT_AN_ARRAY, TRAILING_TEXT, split_array
+from tickerpulse.operators.salvage import file_records
 from tickerpulse.plans import jobs
-from tickerpulse.sources.collections import batch_landing_rejects, read_tweet_batches
+from tickerpulse.sources.collections import batch_landing_rejects, read_tweet_batches, scan_landing_files
 from tickerpulse.streaming import cycle as CY
 from tickerpulse.streaming import landing as LD
 
@@ -121,3 +123,16 @@ def test_collector_files_are_loaded_once(spark, tmp_path):
     found = [(r.file_id, r.pos, r.id) for name in ("twitter", "reddit") for r in spark.read.parquet(f"{store}/{name}").collect()]
     assert sorted(found) == [(1, 1, "10"), (1, 2, "11"), (2, 1, "20"), (3, 1, "a"), (3, 2, "b"), (5, 1, "a"), (5, 2, "b")]
     assert sorted((r.file_id, r.reason) for r in spark.read.parquet(f"{store}/quarantine").collect()) == [(2, CUT_OFF), (4, EMPTY)]
+
+
+def test_every_text_is_split_once(spark, tmp_path):
+    _write(tmp_path, "t_1.json", b'[{"id": "1", "text": "a"}]')
+    records = file_records(scan_landing_files(spark, str(tmp_path)), "id string, text string")
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "binaryFile" in plan
+    assert [tuple(r) for r in records.collect()] == [("t_1.json", "1", "a")]
+
+
+def test_compressed_files_are_unpacked(spark, tmp_path):
+    _write(tmp_path, "t_1.json.gz", gzip.compress(b"[]"))
+    assert [tuple(r) for r in scan_landing_files(spark, str(tmp_path), "*.json.gz").collect()] == [("t_1.json.gz", "[]")]

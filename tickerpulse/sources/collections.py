@@ -43,10 +43,16 @@ def scan_landing_files(spark: SparkSession, path: str, glob: str = "*.json") ->
     ``.json.tmp``, ``.log``) are never opened.  Spark also passes over files
     without a single byte; they hold no record, and an account of arrivals
     still shows them.
+
+    Plain ``.json`` files are read as bytes: the text source looks for a
+    decompressor for every file, which takes longer than reading a small one.
     """
     reader = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
-    df = reader.text(path, wholetext=True)
-    return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body"))
+    if glob.endswith(".json"):
+        files, text = reader.format("binaryFile").load(path), F.col("content").cast("string")
+    else:
+        files, text = reader.text(path, wholetext=True), F.col("value")
+    return files.select(F.col("_metadata.file_name").alias("file_name"), text.alias("body"))
 
 
 def read_quote_snapshots(spark: SparkSession, path: str, glob: str = "*.json") -> DataFrame:
