@@ -136,3 +136,16 @@ def test_every_text_is_split_once(spark, tmp_path):
 def test_compressed_files_are_unpacked(spark, tmp_path):
     _write(tmp_path, "t_1.json.gz", gzip.compress(b"[]"))
     assert [tuple(r) for r in scan_landing_files(spark, str(tmp_path), "*.json.gz").collect()] == [("t_1.json.gz", "[]")]
+
+
+def _loaded_once(spark, root, name, schema, capsys):
+    """The ids that a landing stream loads from a file of one record, whose text it must split once."""
+    _write(root / "landing" / "0", name, b'[{"id": "1"}]')
+    query = LD.ingest_json_batches(spark, str(root / "landing"), schema, str(root / "raw"), str(root / "checkpoint"))
+    query.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    return [(r.id, r.file_name) for r in spark.read.parquet(str(root / "raw")).collect()]
+
+
+def test_landed_tweets_are_split_once(spark, tmp_path, capsys):
+    assert _loaded_once(spark, tmp_path, "t_1.json", S.RAW_TWEET, capsys) == [("1", "t_1.json")]
