@@ -149,3 +149,7 @@ def _loaded_once(spark, root, name, schema, capsys):
 
 def test_landed_tweets_are_split_once(spark, tmp_path, capsys):
     assert _loaded_once(spark, tmp_path, "t_1.json", S.RAW_TWEET, capsys) == [("1", "t_1.json")]
+
+
+def test_landed_posts_are_split_once(spark, tmp_path, capsys):
+    assert _loaded_once(spark, tmp_path, "x_posts_1.json", S.RAW_POST, capsys) == [("1", "x_posts_1.json")]
